@@ -89,11 +89,18 @@ def usable_names(names: DataFrame, name: str = "name") -> DataFrame:
     return names.where(~is_blank(name))
 
 
-def enrich(records: DataFrame, names: DataFrame, key: str = "key", limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
-    """Inner join of records with a one-row-per-key name table.
+def enrich(
+    records: DataFrame,
+    names: DataFrame,
+    key: str = "key",
+    limit_bytes: int = BROADCAST_LIMIT_BYTES,
+    how: str = "inner",
+) -> DataFrame:
+    """Join records (``inner`` or ``left``) with a one-row-per-key name table.
 
     The name table is materialized and measured first; within the limit it is
-    broadcast, so the records are not shuffled at all.
+    broadcast, so the records are not shuffled at all. Beyond it both sides
+    are shuffled on the key and adaptive execution splits hot keys.
     """
     names = materialize(names)
-    return records.join(broadcast_if_small(names, limit_bytes), key, "inner")
+    return records.join(broadcast_if_small(names, limit_bytes), key, how)
