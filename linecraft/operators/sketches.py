@@ -23,19 +23,19 @@ from pyspark.sql import functions as F
 SUMMARY_SCHEMA = "word string, excess bigint, floor bigint"
 
 
-def _line_tokens(lines: pd.Series, sep: str) -> pd.Series:
-    """Tokens of the lines with the positional rule (trailing empties dropped)."""
-    lines = lines.dropna()
-    stripped = lines.str.rstrip(sep)
-    keep = (stripped != "") | (lines == "")
-    return stripped[keep].str.split(sep, regex=False).explode()
-
-
 def _summarize(capacity: int, sep: str):
+    # Everything the task runs is defined here, so it ships with the closure.
+    def line_tokens(lines: pd.Series) -> pd.Series:
+        """Tokens of the lines with the positional rule (trailing empties dropped)."""
+        lines = lines.dropna()
+        stripped = lines.str.rstrip(sep)
+        keep = (stripped != "") | (lines == "")
+        return stripped[keep].str.split(sep, regex=False).explode()
+
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts: pd.Series | None = None
         for batch in batches:
-            local = _line_tokens(batch["line"], sep).value_counts(sort=False)
+            local = line_tokens(batch["line"]).value_counts(sort=False)
             counts = local if counts is None else counts.add(local, fill_value=0)
         if counts is None or counts.empty:
             return
