@@ -29,10 +29,19 @@ def _check_separator(sep: str) -> None:
         raise ValueError(f"separator must be one character, got {sep!r}")
 
 
+# Characters with a meaning in Java regular expressions.
+REGEX_METACHARACTERS = ".$|()[]{}^?*+\\"
+
+
 def separator_pattern(sep: str) -> str:
-    """Java regular expression that matches ``sep`` literally."""
+    """Java regular expression that matches ``sep`` literally.
+
+    A plain character, or a metacharacter escaped with one backslash, keeps
+    Java's single-character split fast path, which avoids compiling a regular
+    expression for every row.
+    """
     _check_separator(sep)
-    return "\\Q" + sep + "\\E" if sep != "\\" else "\\\\"
+    return "\\" + sep if sep in REGEX_METACHARACTERS else sep
 
 
 def positional_fields(line: Column | str, sep: str = ",") -> Column:

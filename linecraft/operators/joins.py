@@ -15,11 +15,9 @@ from pyspark.sql import functions as F
 
 from linecraft.functions import is_blank
 from linecraft.operators.aggregates import last_per_key
-from linecraft.session import shared_root
+from linecraft.session import BROADCAST_LIMIT_BYTES, fresh_folder
 from linecraft.sources.text import LEFT_TAG, RIGHT_TAG
 
-# Largest measured side that is broadcast to every task.
-BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 # Per-row overhead added to the string bytes when a side is measured.
 ROW_OVERHEAD_BYTES = 48
 
@@ -34,14 +32,17 @@ def measured_bytes(df: DataFrame) -> int:
     return int(row["n"]) * ROW_OVERHEAD_BYTES + int(row["bytes"] or 0)
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and cut its lineage.
+def materialize(df: DataFrame, name: str = "table") -> DataFrame:
+    """Write ``df`` as Parquet under the shared checkpoint folder and read it back.
 
-    A side that is measured and then joined is computed once; a lost executor
-    re-reads the checkpoint instead of recomputing the upstream stages.
+    This cuts the lineage in a single job: a result that is measured, sampled
+    or read several times is computed once, and a lost executor re-reads the
+    written files instead of recomputing upstream stages.
     """
-    shared_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = fresh_folder(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def broadcast_if_small(df: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:

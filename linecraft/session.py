@@ -26,6 +26,10 @@ RECOMMENDED_CONF = {
 }
 
 
+# Largest measured table that a job broadcasts to every task.
+BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
+
+
 def build_session(master: str | None = None, app_name: str = "linecraft", **conf: str) -> SparkSession:
     """Create (or reuse) a session with :data:`RECOMMENDED_CONF` applied."""
     builder = SparkSession.builder.appName(app_name)

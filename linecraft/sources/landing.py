@@ -27,9 +27,26 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str, columns: Sequence[str] | None = None) -> DataFrame:
-    """Read table ``name`` from ``tables_dir``, keeping only ``columns``."""
+    """Read table ``name`` from ``tables_dir``, keeping only ``columns``.
+
+    See :func:`spread` for how a scan with too few partitions is handled.
+    """
     df = spark.read.parquet(table_path(tables_dir, name))
-    return df.select(*columns) if columns else df
+    return spread(df.select(*columns) if columns else df)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Hash-repartition a scan that yields fewer partitions than the cluster has cores.
+
+    A table stored as a few large row groups is read by a few tasks, which
+    would then also do all the per-line parsing. Large tables split into far
+    more partitions than there are cores and pass through unchanged. Hashing
+    all columns keeps the placement deterministic when a task is retried.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target, *[F.col(c) for c in df.columns])
 
 
 def file_order() -> Column:

@@ -14,10 +14,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linecraft.functions import compact_fields, field
+from linecraft.session import BROADCAST_LIMIT_BYTES
 
 LEFT_TAG = 1
 RIGHT_TAG = 2
 
+# Generous size of one row of the block table: a file path and three numbers.
+BLOCK_ROW_BYTES = 512
+
 
 def _as_list(paths: str | Sequence[str]) -> list[str]:
     return [paths] if isinstance(paths, str) else list(paths)
@@ -79,14 +83,18 @@ def read_numbered_lines(
     minus the first sequence number of its block is its place in the block.
     Block sizes are summed in path order over the small table of blocks (one
     row per input split), which gives every block its starting offset; no
-    step sorts or gathers the lines themselves.
+    step sorts or gathers the lines themselves. The block table has at most
+    one row per input file plus one per scan partition, so it is broadcast
+    when that bound fits the broadcast limit and the lines are never shuffled.
     """
     reader = spark.read
     if recursive:
         reader = reader.option("recursiveFileLookup", "true")
     if line_sep is not None:
         reader = reader.option("lineSep", line_sep)
-    raw = reader.text(_as_list(path)).select(
+    scan = reader.text(_as_list(path))
+    max_blocks = len(scan.inputFiles()) + scan.rdd.getNumPartitions()
+    raw = scan.select(
         *restart_by,
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_block_start").alias("block_start"),
@@ -99,6 +107,8 @@ def read_numbered_lines(
     blocks = blocks.withColumn(
         "offset", F.coalesce(F.sum("n").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     ).drop("n")
+    if max_blocks * BLOCK_ROW_BYTES <= BROADCAST_LIMIT_BYTES:
+        blocks = F.broadcast(blocks)
     pos = (F.col("offset") + F.col("seq") - F.col("first_seq") + 1).cast("bigint")
     return raw.join(blocks, block_keys).select(*restart_by, "file_path", pos.alias("pos"), "line")
 
