@@ -8,8 +8,7 @@ the true count and exceed it by at most ``N / (capacity + 1)`` for ``N``
 tokens, and only the kept tokens (at most ``capacity`` per task) are shuffled,
 not the whole vocabulary.
 
-Distinct counts use HyperLogLog++ (``approx_count_distinct``), whose sketches
-merge across tasks and groups.
+Distinct counts use HyperLogLog sketches, which merge across tasks and groups.
 """
 
 from __future__ import annotations
@@ -69,17 +68,20 @@ def frequent_tokens(lines: DataFrame, k: int = 100, capacity: int = 2000, sep: s
     return estimates.select("word", est.alias("est_cnt")).orderBy(F.col("est_cnt").desc(), "word").limit(k)
 
 
-def distinct_tokens(tokens: DataFrame, by: Sequence[str], rsd: float = 0.005, total_label: str = "all") -> DataFrame:
+def distinct_tokens(tokens: DataFrame, by: Sequence[str], lg_k: int = 16, total_label: str = "all") -> DataFrame:
     """Estimated distinct ``word`` values per ``by`` group plus one overall row.
 
-    The overall row merges the same sketches (``rollup``) instead of scanning
-    again; its group value is ``total_label``.
+    Each group builds one HyperLogLog sketch (2^lg_k buckets, relative error
+    about 1.04 / 2^(lg_k/2), 0.4% for 16); the overall row is the union of the
+    group sketches, so the tokens are scanned and shuffled once (the second
+    branch reuses the first branch's exchange).
     """
     if len(by) != 1:
         raise ValueError("distinct_tokens groups by exactly one column")
     group = by[0]
-    rolled = tokens.rollup(group).agg(
-        F.approx_count_distinct("word", rsd).cast("double").alias("est_distinct"), F.grouping_id().alias("_g")
+    sketches = tokens.groupBy(group).agg(F.hll_sketch_agg("word", lg_k).alias("_s"))
+    per_group = sketches.select(F.col(group), F.hll_sketch_estimate("_s").cast("double").alias("est_distinct"))
+    overall = sketches.agg(F.hll_union_agg("_s").alias("_s")).select(
+        F.lit(total_label).alias(group), F.hll_sketch_estimate("_s").cast("double").alias("est_distinct")
     )
-    label = F.when(F.col("_g") == 1, F.lit(total_label)).otherwise(F.col(group))
-    return rolled.select(label.alias(group), "est_distinct")
+    return per_group.unionByName(overall)
