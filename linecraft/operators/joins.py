@@ -50,6 +50,61 @@ def broadcast_if_small(df: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES)
     return F.broadcast(df) if measured_bytes(df) <= limit_bytes else df
 
 
+# A key whose rows make up at least this share of the large side is hot.
+HOT_KEY_SHARE = 0.01
+# Buckets a hot key's large-side rows are spread over when its partners cannot be broadcast.
+SALT_BUCKETS = 64
+
+
+def hot_keys(df: DataFrame, key: str, share: float = HOT_KEY_SHARE) -> list:
+    """Keys holding at least ``share`` of the rows of ``df``.
+
+    Counted with a partial aggregate, so only one row per key and task is
+    shuffled; at most ``1 / share`` keys can qualify, which bounds what is
+    brought to the driver.
+    """
+    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    total = counts.agg(F.sum("_n")).first()[0]
+    if not total:
+        return []
+    hot = counts.where(F.col("_n") >= F.lit(share * total)).select(key)
+    return [row[key] for row in hot.collect()]
+
+
+def skew_join(
+    small: DataFrame,
+    large: DataFrame,
+    key: str,
+    share: float = HOT_KEY_SHARE,
+    limit_bytes: int = BROADCAST_LIMIT_BYTES,
+    salt_buckets: int = SALT_BUCKETS,
+) -> DataFrame:
+    """Inner equi-join that keeps hot keys of ``large`` out of the shuffle.
+
+    Rows of hot keys (see :func:`hot_keys`) are joined separately: their
+    partners on the ``small`` side are measured and broadcast when within
+    ``limit_bytes``, so those large-side rows are never shuffled; otherwise
+    the hot rows are spread over ``salt_buckets`` salted keys and their
+    partners copied to every bucket. All other keys take the ordinary
+    shuffled join. The result equals ``small.join(large, key)``.
+    """
+    hot = hot_keys(large, key, share)
+    if not hot:
+        return small.join(large, key, "inner")
+    is_hot = F.col(key).isin(hot)
+    cold = small.where(~is_hot).join(large.where(~is_hot), key, "inner")
+    small_hot = materialize(small.where(is_hot), "hot-partners")
+    large_hot = large.where(is_hot)
+    if measured_bytes(small_hot) <= limit_bytes:
+        hot_pairs = F.broadcast(small_hot).join(large_hot, key, "inner")
+    else:
+        salt = F.pmod(F.xxhash64(*[F.col(c) for c in large_hot.columns]), F.lit(salt_buckets))
+        salted = large_hot.withColumn("_salt", salt)
+        copies = small_hot.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
+        hot_pairs = copies.join(salted, [key, "_salt"], "inner").drop("_salt")
+    return cold.unionByName(hot_pairs)
+
+
 def join_pairs(
     left: DataFrame,
     right: DataFrame,
@@ -57,19 +112,24 @@ def join_pairs(
     left_cols: dict[str, str] | None = None,
     right_cols: dict[str, str] | None = None,
     broadcast_left: bool = False,
+    split_hot_keys: bool = True,
 ) -> DataFrame:
     """Inner equi-join giving one row per pair of rows with equal keys.
 
     A key with m left and n right rows gives m x n rows; duplicates stay and
     unmatched rows vanish. NULL keys never match. ``left_cols`` and
-    ``right_cols`` map output names to input columns.
+    ``right_cols`` map output names to input columns. With
+    ``split_hot_keys`` the right side's hot keys go through
+    :func:`skew_join`.
     """
     left_cols = left_cols or {"left_line": "line"}
     right_cols = right_cols or {"right_line": "line"}
     lhs = left.select(F.col(key), *[F.col(src).alias(dst) for dst, src in left_cols.items()])
     rhs = right.select(F.col(key), *[F.col(src).alias(dst) for dst, src in right_cols.items()])
     if broadcast_left:
-        lhs = F.broadcast(lhs)
+        return F.broadcast(lhs).join(rhs, key, "inner")
+    if split_hot_keys:
+        return skew_join(lhs, rhs, key)
     return lhs.join(rhs, key, "inner")
 
 
@@ -100,8 +160,13 @@ def enrich(
     """Join records (``inner`` or ``left``) with a one-row-per-key name table.
 
     The name table is materialized and measured first; within the limit it is
-    broadcast, so the records are not shuffled at all. Beyond it both sides
-    are shuffled on the key and adaptive execution splits hot keys.
+    broadcast, so the records are not shuffled at all. Beyond it an inner join
+    keeps hot record keys out of the shuffle (:func:`skew_join`); a left join
+    is shuffled and left to adaptive skew handling.
     """
     names = materialize(names)
-    return records.join(broadcast_if_small(names, limit_bytes), key, how)
+    if measured_bytes(names) <= limit_bytes:
+        return records.join(F.broadcast(names), key, how)
+    if how == "inner":
+        return skew_join(names, records, key, limit_bytes=limit_bytes)
+    return records.join(names, key, how)
