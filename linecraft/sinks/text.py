@@ -39,10 +39,14 @@ def check_no_overlap(output: str, inputs: Sequence[str] = ()) -> None:
 
 
 def write_lines(df: DataFrame, path: str, line: Column | str = "line", inputs: Sequence[str] = ()) -> None:
-    """Replace ``path`` with one text line per row, written in parallel."""
+    """Replace ``path`` with one text line per row, written in parallel.
+
+    A text file cannot hold a NULL line (the writer would turn it into an
+    empty line), so rows whose value is NULL are not written.
+    """
     check_no_overlap(path, inputs)
     col = F.col(line) if isinstance(line, str) else line
-    df.select(col.alias("value")).write.mode("overwrite").text(path)
+    df.select(col.alias("value")).where(F.col("value").isNotNull()).write.mode("overwrite").text(path)
 
 
 def write_key_values(
