@@ -15,6 +15,7 @@ from linecraft.operators.joins import (
 from linecraft.operators.records import (
     drop_blank,
     format_lines,
+    parse_fields,
     require_fields,
     tokenize,
     with_join_key,
@@ -36,6 +37,7 @@ __all__ = [
     "last_per_key",
     "materialize",
     "measured_bytes",
+    "parse_fields",
     "require_fields",
     "sum_by_key",
     "tokenize",

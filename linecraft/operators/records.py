@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from linecraft.functions import (
     as_column,
+    compact_fields,
     fail_when,
     field,
     is_blank,
@@ -30,6 +31,14 @@ def _check_on_error(on_error: str) -> None:
         raise ValueError(f"on_error must be one of {ON_ERROR}, got {on_error!r}")
 
 
+def parse_fields(
+    df: DataFrame, col: str = "line", sep: str = ",", compact: bool = False, out: str = "fields"
+) -> DataFrame:
+    """Add ``out``: the line split on ``sep`` with the positional or the compact rule."""
+    fields = compact_fields(col, sep) if compact else positional_fields(col, sep)
+    return df.withColumn(out, fields)
+
+
 def tokenize(
     df: DataFrame, col: str = "line", sep: str = " ", keep: Sequence[str] = (), position: bool = False
 ) -> DataFrame:

@@ -25,28 +25,49 @@ def _normal(path: str) -> str:
     return path.rstrip("/") + "/"
 
 
+def _is_job_output(name: str) -> bool:
+    """File names a job of this library writes into its output folders."""
+    return name.startswith(("part-", "_", ".")) or "=" in name
+
+
 def check_no_overlap(output: str, inputs: Sequence[str] = ()) -> None:
-    """Refuse an output folder that is, contains or lies inside an input.
+    """Refuse an output that overlaps an input or holds anything but job output.
 
-    Overwriting deletes the output folder before the job runs, so such an
-    output would destroy its own input.
+    Replacing an output deletes the folder before the job runs, so an output
+    that is, contains or lies inside an input would destroy that input, and a
+    folder holding other files (not ``part-*`` files, markers or ``key=value``
+    band folders) is not replaced either.
     """
     out = _normal(output)
     for source in inputs:
         src = _normal(source)
         if out.startswith(src) or src.startswith(out):
             raise ValueError(f"output {output!r} overlaps input {source!r}")
-
-
-def write_lines(df: DataFrame, path: str, line: Column | str = "line", inputs: Sequence[str] = ()) -> None:
+    local = local_path(output)
+    if local is None or not os.path.exists(local):
+        return
+    if not os.path.isdir(local):
+        raise ValueError(f"output {output!r} is a file, not a folder")
+    foreign = [name for name in os.listdir(local) if not _is_job_output(name)]
+    if foreign:
+        raise ValueError(f"output {output!r} holds {foreign[0]!r}, which is not job output; not replacing it")
+
+
+def write_lines(
+    df: DataFrame, path: str, line: Column | str = "line", inputs: Sequence[str] = (), single_file: bool = False
+) -> None:
     """Replace ``path`` with one text line per row, written in parallel.
 
     A text file cannot hold a NULL line (the writer would turn it into an
-    empty line), so rows whose value is NULL are not written.
+    empty line), so rows whose value is NULL are not written. ``single_file``
+    merges the rows into one file, written by one task.
     """
     check_no_overlap(path, inputs)
     col = F.col(line) if isinstance(line, str) else line
-    df.select(col.alias("value")).where(F.col("value").isNotNull()).write.mode("overwrite").text(path)
+    rows = df.select(col.alias("value")).where(F.col("value").isNotNull())
+    if single_file:
+        rows = rows.coalesce(1)
+    rows.write.mode("overwrite").text(path)
 
 
 def write_key_values(

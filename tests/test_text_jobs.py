@@ -169,3 +169,10 @@ def test_lookup_join_fails_on_bad_record(spark, workdir, bad):
     write_file(f"{workdir}/side", "students.dat", LOOKUP)
     write_file(f"{workdir}/in", "records.csv", PROBE + [bad])
     assert run(spark, "lookup-join", "--lookup", f"{workdir}/side", f"{workdir}/in", f"{workdir}/out") == 1
+
+
+def test_folder_with_other_files_is_not_replaced(spark, workdir):
+    write_file(f"{workdir}/in", "a.txt", ["x y"])
+    write_file(f"{workdir}/out", "notes.md", ["kept"])
+    assert run(spark, "word-count", f"{workdir}/in", f"{workdir}/out") == 1
+    assert os.path.exists(f"{workdir}/out/notes.md")
