@@ -52,23 +52,25 @@ def broadcast_if_small(df: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES)
 
 # A key whose rows make up at least this share of the large side is hot.
 HOT_KEY_SHARE = 0.01
-# Buckets a hot key's large-side rows are spread over when its partners cannot be broadcast.
-SALT_BUCKETS = 64
 
 
 def hot_keys(df: DataFrame, key: str, share: float = HOT_KEY_SHARE) -> list:
     """Keys holding at least ``share`` of the rows of ``df``.
 
     Counted with a partial aggregate, so only one row per key and task is
-    shuffled; at most ``1 / share`` keys can qualify, which bounds what is
-    brought to the driver.
+    shuffled; the per-key counts are kept for the two small questions asked
+    of them (the total, then the keys above ``share`` of it). At most
+    ``1 / share`` keys can qualify, which bounds what reaches the driver.
     """
-    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    total = counts.agg(F.sum("_n")).first()[0]
-    if not total:
-        return []
-    hot = counts.where(F.col("_n") >= F.lit(share * total)).select(key)
-    return [row[key] for row in hot.collect()]
+    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n")).persist()
+    try:
+        total = counts.agg(F.sum("_n")).first()[0]
+        if not total:
+            return []
+        hot = counts.where(F.col("_n") >= F.lit(share * total)).select(key)
+        return [row[key] for row in hot.collect()]
+    finally:
+        counts.unpersist()
 
 
 def skew_join(
@@ -76,33 +78,30 @@ def skew_join(
     large: DataFrame,
     key: str,
     share: float = HOT_KEY_SHARE,
-    limit_bytes: int = BROADCAST_LIMIT_BYTES,
-    salt_buckets: int = SALT_BUCKETS,
+    salt_buckets: int | None = None,
+    how: str = "inner",
 ) -> DataFrame:
-    """Inner equi-join that keeps hot keys of ``large`` out of the shuffle.
-
-    Rows of hot keys (see :func:`hot_keys`) are joined separately: their
-    partners on the ``small`` side are measured and broadcast when within
-    ``limit_bytes``, so those large-side rows are never shuffled; otherwise
-    the hot rows are spread over ``salt_buckets`` salted keys and their
-    partners copied to every bucket. All other keys take the ordinary
-    shuffled join. The result equals ``small.join(large, key)``.
+    """Equi-join (``inner``, or ``left`` keeping all of ``large``) that splits hot keys.
+
+    Rows of ``large`` whose key is hot (see :func:`hot_keys`) get a salt
+    from a hash of the whole row, so one hot key spreads over
+    ``salt_buckets`` shuffle partitions (the shuffle partition count by
+    default); their partners in ``small`` are copied once per salt. Other keys
+    keep salt 0 and join as usual, in the same single shuffled join.
     """
     hot = hot_keys(large, key, share)
     if not hot:
-        return small.join(large, key, "inner")
-    is_hot = F.col(key).isin(hot)
-    cold = small.where(~is_hot).join(large.where(~is_hot), key, "inner")
-    small_hot = materialize(small.where(is_hot), "hot-partners")
-    large_hot = large.where(is_hot)
-    if measured_bytes(small_hot) <= limit_bytes:
-        hot_pairs = F.broadcast(small_hot).join(large_hot, key, "inner")
-    else:
-        salt = F.pmod(F.xxhash64(*[F.col(c) for c in large_hot.columns]), F.lit(salt_buckets))
-        salted = large_hot.withColumn("_salt", salt)
-        copies = small_hot.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
-        hot_pairs = copies.join(salted, [key, "_salt"], "inner").drop("_salt")
-    return cold.unionByName(hot_pairs)
+        return large.join(small, key, how) if how == "left" else small.join(large, key, how)
+    buckets = salt_buckets or int(large.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    row_hash = F.xxhash64(*[F.col(c) for c in large.columns])
+    salted = large.withColumn(
+        "_salt", F.when(F.col(key).isin(hot), F.pmod(row_hash, F.lit(buckets))).otherwise(F.lit(0).cast("bigint"))
+    )
+    salts = F.when(F.col(key).isin(hot), F.sequence(F.lit(0).cast("bigint"), F.lit(buckets - 1).cast("bigint")))
+    copies = small.withColumn("_salt", F.explode(F.coalesce(salts, F.array(F.lit(0).cast("bigint")))))
+    if how == "left":
+        return salted.join(copies, [key, "_salt"], "left").drop("_salt")
+    return copies.join(salted, [key, "_salt"], how).drop("_salt")
 
 
 def join_pairs(
@@ -160,13 +159,10 @@ def enrich(
     """Join records (``inner`` or ``left``) with a one-row-per-key name table.
 
     The name table is materialized and measured first; within the limit it is
-    broadcast, so the records are not shuffled at all. Beyond it an inner join
-    keeps hot record keys out of the shuffle (:func:`skew_join`); a left join
-    is shuffled and left to adaptive skew handling.
+    broadcast, so the records are not shuffled at all. Beyond it both sides
+    are shuffled and hot record keys are salted (:func:`skew_join`).
     """
     names = materialize(names)
     if measured_bytes(names) <= limit_bytes:
         return records.join(F.broadcast(names), key, how)
-    if how == "inner":
-        return skew_join(names, records, key, limit_bytes=limit_bytes)
-    return records.join(names, key, how)
+    return skew_join(names, records, key, how=how)

@@ -3,7 +3,6 @@
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 
 from linecraft.operators import join_pairs
 from linecraft.operators.joins import enrich, hot_keys, skew_join
@@ -26,6 +25,12 @@ def _pairs(df):
     return Counter(tuple(r) for r in df.select("key", "left_line", "right_line").collect())
 
 
+def test_salted_plan_has_one_join(sides):
+    left, right = sides
+    plan = skew_join(left, right, "key", share=0.1)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join ") == 1
+
+
 def test_hot_keys_found(sides):
     _, right = sides
     assert hot_keys(right, "key", 0.5) == ["hot"]
@@ -44,10 +49,20 @@ def test_salted_hot_keys_equal_plain_join(sides):
     left, right = sides
     lhs = left.withColumnRenamed("line", "left_line")
     rhs = right.withColumnRenamed("line", "right_line")
-    salted = skew_join(lhs, rhs, "key", share=0.1, limit_bytes=0, salt_buckets=7)
+    salted = skew_join(lhs, rhs, "key", share=0.1, salt_buckets=7)
     assert _pairs(salted) == _pairs(lhs.join(rhs, "key"))
 
 
+def test_salted_left_join_keeps_every_large_row(sides):
+    left, right = sides
+    names = left.where("key <> 'hot' OR line = 'hot,A'").withColumnRenamed("line", "left_line")
+    rhs = right.withColumnRenamed("line", "right_line")
+    got = skew_join(names, rhs, "key", share=0.1, salt_buckets=5, how="left")
+    expected = rhs.join(names, "key", "left")
+    assert _pairs(got) == _pairs(expected)
+    assert got.count() == right.count()
+
+
 def test_enrich_without_broadcast_splits_hot_keys(spark, sides):
     _, right = sides
     names = spark.createDataFrame([("hot", "Walk In"), ("1", "Ann")], "key string, name string")
