@@ -40,13 +40,15 @@ def spread(df: DataFrame) -> DataFrame:
 
     A table stored as a few large row groups is read by a few tasks, which
     would then also do all the per-line parsing. Large tables split into far
-    more partitions than there are cores and pass through unchanged. Hashing
-    all columns keeps the placement deterministic when a task is retried.
+    more partitions than there are cores and pass through unchanged. Rows are
+    placed by a hash of their sequence number in the scan, not of their
+    content, so even many copies of one line spread evenly; a file scan
+    yields the same sequence when a task is retried.
     """
     target = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= target:
         return df
-    return df.repartition(target, *[F.col(c) for c in df.columns])
+    return df.repartition(target, F.monotonically_increasing_id())
 
 
 def file_order() -> Column:
