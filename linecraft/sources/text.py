@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -118,13 +119,19 @@ def read_lookup(spark: SparkSession, path: str | None, sep: str = ",") -> DataFr
 
     Lines are split with the compact rule (empty fields removed); lines with
     fewer than two fields are skipped and fields after the second ignored.
-    With no side file the table is empty, so an enrichment yields no rows.
+    With no side file, or a path that does not exist, the table is empty, so
+    an enrichment yields no rows.
     """
     schema = "key string, name string, file_path string, line_no bigint"
     if not path:
         return spark.createDataFrame([], schema)
-    lines = read_numbered_lines(spark, path, recursive=True, line_sep=None).withColumnRenamed("pos", "line_no")
-    return lookup_entries(lines, sep)
+    try:
+        lines = read_numbered_lines(spark, path, recursive=True, line_sep=None)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+        return spark.createDataFrame([], schema)
+    return lookup_entries(lines.withColumnRenamed("pos", "line_no"), sep)
 
 
 def lookup_entries(lines: DataFrame, sep: str = ",") -> DataFrame:

@@ -97,3 +97,24 @@ def test_lookup_join_broadcasts_names(spark, sf001):
     plan = plan_text(rows)
     assert "BroadcastHashJoin" in plan
     assert "SortMergeJoin" not in plan
+
+
+def test_lookup_equals_line_join_on_clean_input(spark):
+    # Made-up roster with unique keys and usable names, and well-formed records.
+    roster = spark.createDataFrame(
+        [(f"/s/{k % 3}", k, f"{k},Name{k}") for k in range(50)], "file_path string, line_no bigint, line string"
+    )
+    recs = spark.createDataFrame([(f"{k % 60},subj{k % 7},{k}",) for k in range(400)], "line string")
+    enriched = {tuple(r) for r in lookup.lookup_rows(recs, lookup.roster_entries(roster)).collect()}
+    pairs = joins.line_pairs(roster.select("line"), recs).collect()
+    from_pairs = {
+        (p.key, p.left_line.split(",")[1], p.right_line.split(",")[1], p.right_line.split(",")[2]) for p in pairs
+    }
+    assert enriched == from_pairs
+
+
+def test_counts_do_not_depend_on_partitioning(spark, sf001):
+    lines = words.essay_lines(spark, sf001)
+    one = {tuple(r) for r in words.word_counts(lines.coalesce(1)).collect()}
+    many = {tuple(r) for r in words.word_counts(lines.repartition(13)).collect()}
+    assert one == many

@@ -176,3 +176,10 @@ def test_folder_with_other_files_is_not_replaced(spark, workdir):
     write_file(f"{workdir}/out", "notes.md", ["kept"])
     assert run(spark, "word-count", f"{workdir}/in", f"{workdir}/out") == 1
     assert os.path.exists(f"{workdir}/out/notes.md")
+
+
+def test_lookup_join_with_missing_side_file_is_empty(spark, workdir):
+    write_file(f"{workdir}/in", "records.csv", PROBE)
+    code = run(spark, "lookup-join", "--lookup", f"{workdir}/no-such-roster", f"{workdir}/in", f"{workdir}/out")
+    assert code == 0
+    assert read_output(f"{workdir}/out") == []
