@@ -1,11 +1,12 @@
 """Equi-joins of keyed lines and the last-value lookup join.
 
-Strategy: a side is broadcast only after its size has been measured and found
-within a byte limit; otherwise the join is left to Spark as a shuffled
-sort-merge join. Adaptive execution is expected to be on, so a key that holds
-a large share of one side is split across several tasks by the skew-join
-rule (the matching rows of the other side are replicated to each split)
-instead of landing in a single task.
+Strategy: a side is broadcast only after it has been written once and its
+size measured within a byte limit. Otherwise both sides are shuffled on the
+key, and the keys that hold a large share of the large side are first found
+with a partial aggregate and salted, so each of them is joined by many tasks
+instead of one; their few partners on the other side are copied once per
+salt. Adaptive execution stays on and may still turn a small side into a
+broadcast or split a skewed partition at run time.
 """
 
 from __future__ import annotations
