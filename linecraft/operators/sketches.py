@@ -19,6 +19,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linecraft.operators.joins import materialize
+
 SUMMARY_SCHEMA = "word string, excess bigint, floor bigint"
 
 
@@ -57,15 +59,13 @@ def frequent_tokens(lines: DataFrame, k: int = 100, capacity: int = 2000, sep: s
     is among the results.
     """
     summaries = lines.select("line").mapInPandas(_summarize(capacity, sep), SUMMARY_SCHEMA)
-    merged = summaries.groupBy("word").agg(F.sum("excess").alias("excess"), F.sum("floor").alias("floor"))
-    total_floor = merged.where(F.col("word").isNull()).select(F.col("floor").alias("total_floor"))
-    candidates = merged.where(F.col("word").isNotNull()).select("word", "excess")
-    # One-row frame of the summed floors, joined on a constant key.
-    estimates = candidates.withColumn("_one", F.lit(1)).join(
-        F.broadcast(total_floor.withColumn("_one", F.lit(1))), "_one"
+    merged = materialize(
+        summaries.groupBy("word").agg(F.sum("excess").alias("excess"), F.sum("floor").alias("floor")), "token-summary"
     )
-    est = (F.col("excess") + F.col("total_floor")).cast("bigint")
-    return estimates.select("word", est.alias("est_cnt")).orderBy(F.col("est_cnt").desc(), "word").limit(k)
+    total_floor = merged.where(F.col("word").isNull()).agg(F.sum("floor")).first()[0] or 0
+    est = (F.col("excess") + F.lit(total_floor)).cast("bigint")
+    candidates = merged.where(F.col("word").isNotNull())
+    return candidates.select("word", est.alias("est_cnt")).orderBy(F.col("est_cnt").desc(), "word").limit(k)
 
 
 def distinct_tokens(tokens: DataFrame, by: Sequence[str], lg_k: int = 16, total_label: str = "all") -> DataFrame:
