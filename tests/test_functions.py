@@ -11,6 +11,7 @@ def _eval(spark, values, expr, type_="string"):
     return [r[0] for r in df.select(expr(F.col("v"))).collect()]
 
 
+# Made-up lines covering the splitting edge cases.
 SPLITS = [
     ("a,,b", ["a", "", "b"], ["a", "b"]),
     (",a", ["", "a"], ["a"]),

@@ -64,6 +64,7 @@ def test_usage_error_exit_code(spark):
     assert run(spark) == 2
 
 
+# Made-up score, student and record lines for the tests below.
 SCORES = ["a,5", "b,100", "c,34", "d,33", "e,68", "f,67", "g,250", "h,-33", "i,5", "j,+7", ",9", "k,12,,",
           "l", "m,", "n,1,2", "o,,3", ""]
 SORTED = ["g,250", "b,100", "e,68", "f,67", "c,34", "d,33", "k,12,,", ",9", "j,+7", "a,5", "i,5", "h,-33"]
