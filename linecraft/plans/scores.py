@@ -23,6 +23,9 @@ from linecraft.sources import SCORES, file_order, read_numbered_lines, read_tabl
 
 STATUS_OK = "ok"
 
+# A score label: T<term>-<exam>-<student number>.
+LABEL = r"(?s)^T([0-9]+)-([^-]+)-(.+)\z"
+
 
 def score_lines(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
     """The score landing table with ``columns`` (``line`` always included)."""
@@ -34,7 +37,7 @@ def valid_scores(lines: DataFrame, on_error: str = "fail") -> DataFrame:
 
     NULL lines and lines without exactly two positional fields are dropped.
     ``on_error`` decides what a malformed score does: ``'fail'`` the job,
-    ``'drop'`` the line.
+    ``'drop'`` the line, ``'keep'`` the line with a NULL ``sort_key``.
     """
     df = lines.where(F.col("line").isNotNull()).withColumn("fields", positional_fields("line"))
     df = require_fields(df, "fields", 2, 2)
@@ -211,3 +214,25 @@ def band_boundaries(kept: DataFrame, parts: int = 3, accuracy: int = 10_000) ->
 def approx_band_boundaries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Two data-driven score boundaries for a three-way parallel total sort."""
     return band_boundaries(valid_scores(score_lines(spark, tables_dir)))
+
+
+def exam_score_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per exam named in the score labels: kept lines, distinct students, score total and range.
+
+    Labels look like ``T<term>-<exam>-<student number>``; kept score lines
+    whose label does not have that shape are left out. Malformed scores fail
+    the job as in the sorts.
+    """
+    kept = valid_scores(score_lines(spark, tables_dir)).where(F.col("label").rlike(LABEL))
+    parts = kept.select(
+        F.regexp_extract("label", LABEL, 2).alias("exam"),
+        F.regexp_extract("label", LABEL, 3).alias("student"),
+        "sort_key",
+    )
+    return parts.groupBy("exam").agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.count_distinct("student").alias("n_students"),
+        F.sum("sort_key").alias("total"),
+        F.min("sort_key").alias("min_score"),
+        F.max("sort_key").alias("max_score"),
+    )
