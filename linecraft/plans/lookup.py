@@ -82,6 +82,7 @@ def lookup_rows(records: DataFrame, entries: DataFrame, order: Column | None = N
 
 
 def enriched_line() -> Column:
+    """The output line of an enriched record: ``key,name,f1,f2``."""
     return F.concat_ws(",", *ENRICHED_COLUMNS)
 
 

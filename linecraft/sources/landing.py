@@ -23,6 +23,7 @@ RECORDS = "exam_record_lines"
 
 
 def table_path(tables_dir: str, name: str) -> str:
+    """Path of table ``name`` (``NAME.parquet``) in ``tables_dir``."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
