@@ -71,12 +71,14 @@ def read_numbered_lines(
     restart_by: Sequence[str] = (),
     recursive: bool = False,
     line_sep: str | None = "\n",
+    per_file: bool = False,
 ) -> DataFrame:
     """Read text files back with each line's exact position as ``pos``.
 
     Files are taken in path order and lines in file order; ``pos`` is
     1-based and restarts for each value of the ``restart_by`` columns (for
-    example the ``band=N`` folders of a partitioned output). ``line_sep``
+    example the ``band=N`` folders of a partitioned output), or for each file
+    with ``per_file``. ``line_sep``
     ``'\\n'`` reads files this library wrote, whose values may hold a CR;
     ``None`` accepts LF, CR and CRLF as delivered files use.
 
@@ -104,7 +106,8 @@ def read_numbered_lines(
     )
     block_keys = [*restart_by, "file_path", "block_start"]
     blocks = raw.groupBy(*block_keys).agg(F.count(F.lit(1)).alias("n"), F.min("seq").alias("first_seq"))
-    order = Window.partitionBy(*restart_by).orderBy("file_path", "block_start")
+    groups = [*restart_by, "file_path"] if per_file else list(restart_by)
+    order = Window.partitionBy(*groups).orderBy("file_path", "block_start")
     blocks = blocks.withColumn(
         "offset", F.coalesce(F.sum("n").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     ).drop("n")

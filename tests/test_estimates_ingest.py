@@ -8,7 +8,8 @@ from collections import Counter
 
 from linecraft.operators import tokenize
 from linecraft.operators.sketches import distinct_tokens, frequent_tokens
-from linecraft.plans.ingest import ingest_text
+from linecraft.cli import main
+from linecraft.plans.ingest import ingest_landing, ingest_text
 
 
 def _lines(n_lines, seed):
@@ -85,3 +86,31 @@ def test_ingest_reads_line_ends_and_compression_and_skips_hidden(spark):
         (base + "b.csv", "k\u3000l"): 1, (base + "b.csv", ""): 1,
         (base + "c.csv", "last line without end"): 1,
     })
+
+
+def test_ingest_numbers_lines_per_file(spark):
+    root = tempfile.mkdtemp(prefix="linecraft-landing-", dir="/tmp")
+    folder = os.path.join(root, "landing", "student", "roster")
+    os.makedirs(folder)
+    # Made-up roster files: one with CRLF ends, one compressed.
+    with open(os.path.join(folder, "a.csv"), "wb") as out:
+        out.write(b"1,Ann\r\n2,Bo\r\n\r\n3,Cy\r\n")
+    with gzip.open(os.path.join(folder, "b.csv.gz"), "wb") as out:
+        out.write(b"2,Bob\n1,\n")
+    got = sorted(tuple(r) for r in ingest_landing(spark, root, [os.path.join(root, "landing")]).collect())
+    base = "/landing/student/roster/"
+    assert got == [
+        (base + "a.csv", 1, "1,Ann"), (base + "a.csv", 2, "2,Bo"), (base + "a.csv", 3, ""), (base + "a.csv", 4, "3,Cy"),
+        (base + "b.csv", 1, "2,Bob"), (base + "b.csv", 2, "1,"),
+    ]
+
+
+def test_ingest_command_writes_a_landing_table(spark):
+    root = tempfile.mkdtemp(prefix="linecraft-landing-", dir="/tmp")
+    os.makedirs(os.path.join(root, "essays", "t1"))
+    with open(os.path.join(root, "essays", "t1", "e.txt"), "w") as out:
+        out.write("x y\nz\n")
+    out_dir = os.path.join(root + "-table")
+    assert main(["ingest", root, out_dir, "essays"], spark=spark) == 0
+    rows = sorted(tuple(r) for r in spark.read.parquet(out_dir).collect())
+    assert rows == [("/essays/t1/e.txt", 1, "x y"), ("/essays/t1/e.txt", 2, "z")]
