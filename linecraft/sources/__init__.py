@@ -17,6 +17,7 @@ from linecraft.sources.text import (
     lookup_entries,
     read_lines,
     read_lookup,
+    read_key_values,
     read_numbered_lines,
     read_tagged,
     tag_by_path,
@@ -36,6 +37,7 @@ __all__ = [
     "lookup_entries",
     "read_lines",
     "read_lookup",
+    "read_key_values",
     "read_numbered_lines",
     "read_table",
     "read_tagged",

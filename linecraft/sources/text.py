@@ -145,3 +145,14 @@ def lookup_entries(lines: DataFrame, sep: str = ",") -> DataFrame:
         .where(F.size("f") >= 2)
         .select(field("f", 0).alias("key"), field("f", 1).alias("name"), "file_path", "line_no")
     )
+
+
+def read_key_values(spark: SparkSession, path: str, sep: str = "\t") -> DataFrame:
+    """Read ``key<sep>value`` lines back as ``(key, value)``.
+
+    The value is the text after the last separator, so keys may themselves
+    hold the separator, quotes or spaces; nothing is unquoted.
+    """
+    value = F.substring_index("line", sep, -1)
+    key = F.left(F.col("line"), F.length("line") - F.length(value) - len(sep))
+    return read_numbered_lines(spark, path).select(key.alias("key"), value.alias("value"))

@@ -10,6 +10,8 @@ import tempfile
 import pytest
 
 from linecraft.cli import main
+from linecraft.sinks import write_key_values
+from linecraft.sources import read_key_values
 
 
 @pytest.fixture()
@@ -184,3 +186,13 @@ def test_lookup_join_with_missing_side_file_is_empty(spark, workdir):
     code = run(spark, "lookup-join", "--lookup", f"{workdir}/no-such-roster", f"{workdir}/in", f"{workdir}/out")
     assert code == 0
     assert read_output(f"{workdir}/out") == []
+
+
+def test_key_values_round_trip_unquoted(spark, workdir):
+    # Made-up keys holding quotes, tabs, spaces, commas and a leading zero.
+    rows = [('"quoted"', 3), ("tab\tinside", 1), (" lead", 2), ("a,b", 5), ("", 7), ("0123", 4)]
+    df = spark.createDataFrame(rows, "key string, n bigint")
+    write_key_values(df, f"{workdir}/kv", "key", "n")
+    assert sorted(read_output(f"{workdir}/kv")) == sorted(f"{k}\t{n}" for k, n in rows)
+    back = {(r.key, int(r.value)) for r in read_key_values(spark, f"{workdir}/kv").collect()}
+    assert back == set(rows)
