@@ -20,8 +20,8 @@ from linecraft.session import BROADCAST_LIMIT_BYTES
 LEFT_TAG = 1
 RIGHT_TAG = 2
 
-# Generous size of one row of the block table: a file path and three numbers.
-BLOCK_ROW_BYTES = 512
+# Generous size of one broadcast row of the block table: four 64-bit numbers.
+BLOCK_ROW_BYTES = 64
 
 
 def _as_list(paths: str | Sequence[str]) -> list[str]:
@@ -87,8 +87,9 @@ def read_numbered_lines(
     Block sizes are summed in path order over the small table of blocks (one
     row per input split), which gives every block its starting offset; no
     step sorts or gathers the lines themselves. The block table has at most
-    one row per input file plus one per scan partition, so it is broadcast
-    when that bound fits the broadcast limit and the lines are never shuffled.
+    one row per input file plus one per scan partition; it is broadcast as
+    four numbers per block (a 64-bit hash of the path stands in for it) when
+    that bound fits the broadcast limit, so the lines are never shuffled.
     """
     reader = spark.read
     if recursive:
@@ -110,11 +111,15 @@ def read_numbered_lines(
     order = Window.partitionBy(*groups).orderBy("file_path", "block_start")
     blocks = blocks.withColumn(
         "offset", F.coalesce(F.sum("n").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    ).drop("n")
+    )
+    # The broadcast side carries a 64-bit hash of the path instead of the path itself.
+    join_keys = [*restart_by, "_file", "block_start"]
+    small = blocks.select(*restart_by, F.xxhash64("file_path").alias("_file"), "block_start", "first_seq", "offset")
     if max_blocks * BLOCK_ROW_BYTES <= BROADCAST_LIMIT_BYTES:
-        blocks = F.broadcast(blocks)
+        small = F.broadcast(small)
+    lines = raw.withColumn("_file", F.xxhash64("file_path"))
     pos = (F.col("offset") + F.col("seq") - F.col("first_seq") + 1).cast("bigint")
-    return raw.join(blocks, block_keys).select(*restart_by, "file_path", pos.alias("pos"), "line")
+    return lines.join(small, join_keys).select(*restart_by, "file_path", pos.alias("pos"), "line")
 
 
 def read_lookup(spark: SparkSession, path: str | None, sep: str = ",") -> DataFrame:
