@@ -20,8 +20,8 @@ from linecraft.session import BROADCAST_LIMIT_BYTES
 LEFT_TAG = 1
 RIGHT_TAG = 2
 
-# Generous size of one broadcast row of the block table: four 64-bit numbers.
-BLOCK_ROW_BYTES = 64
+# Generous size of one broadcast row of the block table: five 64-bit numbers.
+BLOCK_ROW_BYTES = 80
 
 
 def _as_list(paths: str | Sequence[str]) -> list[str]:
@@ -112,12 +112,20 @@ def read_numbered_lines(
     blocks = blocks.withColumn(
         "offset", F.coalesce(F.sum("n").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     )
-    # The broadcast side carries a 64-bit hash of the path instead of the path itself.
-    join_keys = [*restart_by, "_file", "block_start"]
-    small = blocks.select(*restart_by, F.xxhash64("file_path").alias("_file"), "block_start", "first_seq", "offset")
+    # The broadcast side identifies a block by its scan task (the upper bits of
+    # the sequence number), a 64-bit hash of its path and its start offset.
+    join_keys = [*restart_by, "_task", "_file", "block_start"]
+    small = blocks.select(
+        *restart_by,
+        F.shiftright("first_seq", 33).alias("_task"),
+        F.xxhash64("file_path").alias("_file"),
+        "block_start",
+        "first_seq",
+        "offset",
+    )
     if max_blocks * BLOCK_ROW_BYTES <= BROADCAST_LIMIT_BYTES:
         small = F.broadcast(small)
-    lines = raw.withColumn("_file", F.xxhash64("file_path"))
+    lines = raw.withColumn("_task", F.shiftright("seq", 33)).withColumn("_file", F.xxhash64("file_path"))
     pos = (F.col("offset") + F.col("seq") - F.col("first_seq") + 1).cast("bigint")
     return lines.join(small, join_keys).select(*restart_by, "file_path", pos.alias("pos"), "line")
 
