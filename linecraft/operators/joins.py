@@ -53,22 +53,33 @@ def broadcast_if_small(df: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES)
 
 # A key whose rows make up at least this share of the large side is hot.
 HOT_KEY_SHARE = 0.01
+# Share of the large side's rows sampled to find hot keys.
+HOT_KEY_SAMPLE = 0.01
+# Sampled rows a key needs before its share is trusted.
+HOT_KEY_MIN_SAMPLED = 20
 
 
-def hot_keys(df: DataFrame, key: str, share: float = HOT_KEY_SHARE) -> list:
-    """Keys holding at least ``share`` of the rows of ``df``.
+def hot_keys(df: DataFrame, key: str, share: float = HOT_KEY_SHARE, fraction: float = HOT_KEY_SAMPLE) -> list:
+    """Keys holding at least ``share`` of a seeded sample of ``df``'s rows.
 
-    Counted with a partial aggregate, so only one row per key and task is
-    shuffled; the per-key counts are kept for the two small questions asked
-    of them (the total, then the keys above ``share`` of it). At most
-    ``1 / share`` keys can qualify, which bounds what reaches the driver.
+    Only the sample (``fraction`` of the rows, the same rows on a retried
+    task) is grouped, so finding hot keys costs a scan but no large shuffle.
+    At most ``1 / share`` keys can qualify, which bounds what reaches the
+    driver. A key that the sample misses or wrongly includes only changes how
+    the join is planned, never its result. When sampling, a key also needs
+    :data:`HOT_KEY_MIN_SAMPLED` sampled rows, so small inputs flag nothing.
     """
-    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n")).persist()
+    sample = df.where(F.col(key).isNotNull())
+    least = 1
+    if fraction < 1.0:
+        sample = sample.sample(fraction=fraction, seed=17)
+        least = HOT_KEY_MIN_SAMPLED
+    counts = sample.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).persist()
     try:
         total = counts.agg(F.sum("_n")).first()[0]
         if not total:
             return []
-        hot = counts.where(F.col("_n") >= F.lit(share * total)).select(key)
+        hot = counts.where(F.col("_n") >= F.lit(max(share * total, least))).select(key)
         return [row[key] for row in hot.collect()]
     finally:
         counts.unpersist()
@@ -81,6 +92,7 @@ def skew_join(
     share: float = HOT_KEY_SHARE,
     salt_buckets: int | None = None,
     how: str = "inner",
+    fraction: float = HOT_KEY_SAMPLE,
 ) -> DataFrame:
     """Equi-join (``inner``, or ``left`` keeping all of ``large``) that splits hot keys.
 
@@ -90,7 +102,7 @@ def skew_join(
     default); their partners in ``small`` are copied once per salt. Other keys
     keep salt 0 and join as usual, in the same single shuffled join.
     """
-    hot = hot_keys(large, key, share)
+    hot = hot_keys(large, key, share, fraction)
     if not hot:
         return large.join(small, key, how) if how == "left" else small.join(large, key, how)
     buckets = salt_buckets or int(large.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -27,14 +27,15 @@ def _pairs(df):
 
 def test_salted_plan_has_one_join(sides):
     left, right = sides
-    plan = skew_join(left, right, "key", share=0.1)._jdf.queryExecution().optimizedPlan().toString()
+    plan = skew_join(left, right, "key", share=0.1, fraction=1.0)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Join ") == 1
 
 
 def test_hot_keys_found(sides):
     _, right = sides
-    assert hot_keys(right, "key", 0.5) == ["hot"]
-    assert set(hot_keys(right, "key", 0.001)) == {"hot", "1", "01", "", "9"}
+    assert hot_keys(right, "key", 0.5, fraction=1.0) == ["hot"]
+    assert set(hot_keys(right, "key", 0.001, fraction=1.0)) == {"hot", "1", "01", "", "9"}
+    assert hot_keys(right, "key", 0.5, fraction=0.2) == ["hot"]
 
 
 def test_pairs_equal_plain_join(sides):
@@ -49,7 +50,7 @@ def test_salted_hot_keys_equal_plain_join(sides):
     left, right = sides
     lhs = left.withColumnRenamed("line", "left_line")
     rhs = right.withColumnRenamed("line", "right_line")
-    salted = skew_join(lhs, rhs, "key", share=0.1, salt_buckets=7)
+    salted = skew_join(lhs, rhs, "key", share=0.1, salt_buckets=7, fraction=1.0)
     assert _pairs(salted) == _pairs(lhs.join(rhs, "key"))
 
 
@@ -57,7 +58,7 @@ def test_salted_left_join_keeps_every_large_row(sides):
     left, right = sides
     names = left.where("key <> 'hot' OR line = 'hot,A'").withColumnRenamed("line", "left_line")
     rhs = right.withColumnRenamed("line", "right_line")
-    got = skew_join(names, rhs, "key", share=0.1, salt_buckets=5, how="left")
+    got = skew_join(names, rhs, "key", share=0.1, salt_buckets=5, how="left", fraction=1.0)
     expected = rhs.join(names, "key", "left")
     assert _pairs(got) == _pairs(expected)
     assert got.count() == right.count()
