@@ -17,6 +17,15 @@ from pyspark.sql import functions as F
 
 from linecraft.session import local_path
 
+# Spark names output files part-NNNNN by task number; beyond 99,999 tasks the
+# names no longer sort in task order, so ordered outputs stay below that.
+MAX_ORDERED_FILES = 99_999
+
+
+def _ordered_partitions(df: DataFrame, files: int | None) -> int:
+    wanted = files or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(1, min(wanted, MAX_ORDERED_FILES))
+
 
 def _normal(path: str) -> str:
     local = local_path(path)
@@ -100,8 +109,8 @@ def write_sorted_lines(
     keyed = df.withColumn("value", col)
     if files == 1:
         ordered = keyed.repartition(1).sortWithinPartitions(*order)
-    elif files:
-        ordered = keyed.repartitionByRange(files, *order).sortWithinPartitions(*order)
+    elif files or _ordered_partitions(keyed, None) == MAX_ORDERED_FILES:
+        ordered = keyed.repartitionByRange(_ordered_partitions(keyed, files), *order).sortWithinPartitions(*order)
     else:
         ordered = keyed.orderBy(*order)
     ordered.select("value").write.mode("overwrite").text(path)
@@ -125,9 +134,14 @@ def write_banded_lines(
     check_no_overlap(path, inputs)
     col = F.col(line) if isinstance(line, str) else line
     keys = [F.col(band), *order]
+    ranges = _ordered_partitions(df, None)
+    keyed = df.withColumn("value", col)
+    if ranges == MAX_ORDERED_FILES:
+        keyed = keyed.repartitionByRange(ranges, *keys)
+    else:
+        keyed = keyed.repartitionByRange(*keys)
     (
-        df.withColumn("value", col)
-        .repartitionByRange(*keys)
+        keyed
         .sortWithinPartitions(*keys)
         .select(band, "value")
         .write.mode("overwrite")

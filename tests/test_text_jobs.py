@@ -11,6 +11,7 @@ import pytest
 
 from linecraft.cli import main
 from linecraft.sinks import write_key_values
+from linecraft.sinks.text import MAX_ORDERED_FILES, _ordered_partitions
 from linecraft.sources import read_key_values
 
 
@@ -196,3 +197,9 @@ def test_key_values_round_trip_unquoted(spark, workdir):
     assert sorted(read_output(f"{workdir}/kv")) == sorted(f"{k}\t{n}" for k, n in rows)
     back = {(r.key, int(r.value)) for r in read_key_values(spark, f"{workdir}/kv").collect()}
     assert back == set(rows)
+
+
+def test_ordered_outputs_stay_below_five_digit_file_names(spark):
+    df = spark.range(3)
+    assert _ordered_partitions(df, 250_000) == MAX_ORDERED_FILES == 99_999
+    assert _ordered_partitions(df, 3) == 3
