@@ -1,6 +1,6 @@
 """DataFrame operators: records, aggregates, joins, sorting and sketches."""
 
-from linecraft.operators.aggregates import count_tokens, last_per_key, sum_by_key
+from linecraft.operators.aggregates import checked_sum, count_tokens, last_per_key, sum_by_key
 from linecraft.operators.joins import (
     BROADCAST_LIMIT_BYTES,
     broadcast_if_small,
@@ -26,6 +26,7 @@ from linecraft.operators.sorting import descending, with_band
 __all__ = [
     "BROADCAST_LIMIT_BYTES",
     "broadcast_if_small",
+    "checked_sum",
     "count_tokens",
     "current_values",
     "descending",

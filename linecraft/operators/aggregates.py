@@ -16,10 +16,22 @@ from pyspark.sql import functions as F
 from linecraft.operators.records import tokenize
 
 
+def checked_sum(value: Column | str) -> Column:
+    """64-bit sum aggregate that fails the job on overflow, whatever the ANSI setting.
+
+    ``try_sum`` gives NULL when the sum overflows; a NULL sum over at least
+    one non-NULL value is therefore an overflow and raises an error.
+    """
+    col = (F.col(value) if isinstance(value, str) else value).cast("bigint")
+    total = F.try_sum(col)
+    overflow = total.isNull() & (F.count(col) > 0)
+    return F.when(overflow, F.raise_error(F.lit("64-bit sum overflow"))).otherwise(total).cast("bigint")
+
+
 def sum_by_key(df: DataFrame, key: str | Sequence[str], value: str, total: str = "total") -> DataFrame:
     """64-bit sum of ``value`` per key; an overflowing sum fails the job."""
     keys = [key] if isinstance(key, str) else list(key)
-    return df.groupBy(*keys).agg(F.sum(F.col(value).cast("bigint")).alias(total))
+    return df.groupBy(*keys).agg(checked_sum(value).alias(total))
 
 
 def count_tokens(df: DataFrame, col: str = "line", sep: str = " ", by: Sequence[str] = ()) -> DataFrame:

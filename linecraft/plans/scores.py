@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linecraft.functions import field, parse_long, positional_fields
-from linecraft.operators import descending, last_per_key, require_fields, with_band, with_long_key
+from linecraft.operators import checked_sum, descending, last_per_key, require_fields, with_band, with_long_key
 from linecraft.session import fresh_folder
 from linecraft.sinks import write_banded_lines, write_sorted_lines
 from linecraft.sources import SCORES, file_order, read_numbered_lines, read_table, table_path
@@ -188,7 +188,7 @@ def score_band_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
 def score_label_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per label: kept lines and the 64-bit sum of their scores."""
     kept = valid_scores(score_lines(spark, tables_dir))
-    return kept.groupBy("label").agg(F.count(F.lit(1)).alias("n_lines"), F.sum("sort_key").alias("total"))
+    return kept.groupBy("label").agg(F.count(F.lit(1)).alias("n_lines"), checked_sum("sort_key").alias("total"))
 
 
 def latest_score_per_label(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -232,7 +232,7 @@ def exam_score_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parts.groupBy("exam").agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.count_distinct("student").alias("n_students"),
-        F.sum("sort_key").alias("total"),
+        checked_sum("sort_key").alias("total"),
         F.min("sort_key").alias("min_score"),
         F.max("sort_key").alias("max_score"),
     )

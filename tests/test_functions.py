@@ -1,9 +1,11 @@
 """Expression-level semantics: splitting, number parsing, blank test, bands."""
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from linecraft.functions import band_of, compact_fields, is_blank, leading_key, parse_long, positional_fields
+from linecraft.operators import checked_sum
 
 
 def _eval(spark, values, expr, type_="string"):
@@ -77,3 +79,17 @@ def test_bands_five_up_to_250(spark):
 
 def test_single_band(spark):
     assert _eval(spark, [-100, 5, 1000], lambda c: band_of(c, 1, 100), "bigint") == [0, 0, 0]
+
+
+def test_checked_sum_fails_on_overflow_in_both_modes(spark):
+    big = 9223372036854775807
+    df = spark.createDataFrame([("a", big), ("a", 1), ("b", 5), ("b", None), ("c", None)], "k string, v bigint")
+    ok = df.where("k <> 'a'").groupBy("k").agg(checked_sum("v").alias("t"))
+    assert {r.k: r.t for r in ok.collect()} == {"b": 5, "c": None}
+    for ansi in ("true", "false"):
+        spark.conf.set("spark.sql.ansi.enabled", ansi)
+        try:
+            with pytest.raises(PySparkException):
+                df.groupBy("k").agg(checked_sum("v")).collect()
+        finally:
+            spark.conf.unset("spark.sql.ansi.enabled")
