@@ -114,3 +114,14 @@ def test_ingest_command_writes_a_landing_table(spark):
     assert main(["ingest", root, out_dir, "essays"], spark=spark) == 0
     rows = sorted(tuple(r) for r in spark.read.parquet(out_dir).collect())
     assert rows == [("/essays/t1/e.txt", 1, "x y"), ("/essays/t1/e.txt", 2, "z")]
+
+
+def test_ingest_accepts_carriage_return_line_ends(spark):
+    root = tempfile.mkdtemp(prefix="linecraft-ingest-", dir="/tmp")
+    folder = os.path.join(root, "in")
+    os.makedirs(folder)
+    # Made-up file with old-style CR line ends.
+    with open(os.path.join(folder, "cr.txt"), "wb") as out:
+        out.write(b"one\rtwo\r\rthree")
+    got = [r.line for r in sorted(ingest_landing(spark, root, [folder]).collect(), key=lambda r: r.line_no)]
+    assert got == ["one", "two", "", "three"]
