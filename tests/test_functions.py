@@ -86,10 +86,11 @@ def test_checked_sum_fails_on_overflow_in_both_modes(spark):
     df = spark.createDataFrame([("a", big), ("a", 1), ("b", 5), ("b", None), ("c", None)], "k string, v bigint")
     ok = df.where("k <> 'a'").groupBy("k").agg(checked_sum("v").alias("t"))
     assert {r.k: r.t for r in ok.collect()} == {"b": 5, "c": None}
+    previous = spark.conf.get("spark.sql.ansi.enabled")
     for ansi in ("true", "false"):
         spark.conf.set("spark.sql.ansi.enabled", ansi)
         try:
             with pytest.raises(PySparkException):
                 df.groupBy("k").agg(checked_sum("v")).collect()
         finally:
-            spark.conf.unset("spark.sql.ansi.enabled")
+            spark.conf.set("spark.sql.ansi.enabled", previous)

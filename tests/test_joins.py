@@ -3,6 +3,7 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from linecraft.operators import join_pairs
 from linecraft.operators.joins import enrich, hot_keys, skew_join
@@ -77,3 +78,25 @@ def test_lookup_plan_broadcasts_and_keeps_records_unshuffled(spark, sides):
     plan = enrich(right, names, "key")._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan
     assert "SortMergeJoin" not in plan
+
+
+def test_hot_key_is_joined_by_several_tasks(spark):
+    # Made-up sides: one key holds a third of the large side.
+    large_rows = [("hot", f"r{i}") for i in range(3000)] + [(f"k{i % 2000}", f"r{i}") for i in range(6000)]
+    large = spark.createDataFrame(large_rows, "key string, right_line string").repartition(8)
+    small = spark.createDataFrame([("hot", "A")] + [(f"k{i}", f"n{i}") for i in range(2000)], "key string, left_line string")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false",
+                "spark.sql.shuffle.partitions": "16"}
+    previous = {key: spark.conf.get(key) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        joined = skew_join(small, large, "key", share=0.1, fraction=1.0)
+        tasks = joined.where("key = 'hot'").select(F.spark_partition_id().alias("p")).distinct().count()
+        plain = small.join(large, "key").where("key = 'hot'").select(F.spark_partition_id().alias("p")).distinct().count()
+        assert joined.count() == 9000
+    finally:
+        for key, value in previous.items():
+            spark.conf.set(key, value)
+    assert plain == 1
+    assert tasks >= 8

@@ -64,11 +64,12 @@ def test_line_numbers_do_not_depend_on_splits(spark, max_bytes):
     for part in range(3):
         with open(os.path.join(folder, f"part-{part:05d}.txt"), "w", encoding="utf-8") as out:
             out.write("".join(f"{part},{i},{'x' * (i % 17)}\n" for i in range(2000)))
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
     spark.conf.set("spark.sql.files.maxPartitionBytes", max_bytes)
     try:
         got = read_numbered_lines(spark, folder).collect()
     finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
     assert len(got) == 6000
     for r in got:
         part, i, _ = r.line.split(",")
