@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linecraft.llm import packing, token_files
+from linecraft.llm import near_duplicates, packing, token_files
 from linecraft.session import fresh_folder
 
 
@@ -49,3 +49,11 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pieces.select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
+
+
+def near_duplicate_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group documents whose three-word shingle sets are at least 85% alike.
+
+    Per document: ``doc_id, n_shingles, component_id, kept``.
+    """
+    return near_duplicates.near_duplicates(_table(spark, tables_dir, "documents"), percent=85, shingle=3)
