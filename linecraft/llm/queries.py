@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linecraft.llm import near_duplicates, packing, token_files
+from linecraft.llm import decontamination, near_duplicates, packing, token_files
 from linecraft.session import fresh_folder
 
 
@@ -57,3 +57,25 @@ def near_duplicate_components(spark: SparkSession, tables_dir: str) -> DataFrame
     Per document: ``doc_id, n_shingles, component_id, kept``.
     """
     return near_duplicates.near_duplicates(_table(spark, tables_dir, "documents"), percent=85, shingle=3)
+
+
+def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mark documents that hold runs of ten words of a benchmark item, or a whole shorter item.
+
+    Per document: ``doc_id, n_words, n_hit, n_items, items_sha256, contaminated``.
+    """
+    found = decontamination.benchmark_passages(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+    covered = F.aggregate(
+        F.sequence(F.lit(0), F.size("hits") - 2, F.lit(2)),
+        F.lit(0).cast("bigint"),
+        lambda n, i: n + F.get("hits", i + 1) - F.get("hits", i),
+    )
+    n_hit = F.when(F.size("hits") > 0, covered).otherwise(F.lit(0))
+    return found.select(
+        "doc_id",
+        "n_words",
+        n_hit.alias("n_hit"),
+        F.size("items").cast("bigint").alias("n_items"),
+        F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"),
+        (n_hit > 0).alias("contaminated"),
+    )
