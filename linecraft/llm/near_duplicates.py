@@ -63,6 +63,12 @@ def signature(shingles: np.ndarray) -> np.ndarray:
     return mix((np.concatenate([low, high]).reshape(BANDS, ROWS).astype(np.uint64) * _BAND).sum(axis=1)).view(np.int64)
 
 
+def smallest_hashes(shingles: np.ndarray, n: int) -> np.ndarray:
+    """The least hash of a set that isn't empty, under each of ``n`` hash functions."""
+    least = ((shingles[None].astype(np.uint32) ^ _XOR[:n]) * _FACTOR[:n]).min(axis=1)
+    return least.astype(np.int64) + (np.arange(n) << 32)
+
+
 def _signatures(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linecraft.llm import decontamination, near_duplicates, packing, token_files
+from linecraft.llm import decontamination, near_duplicates, packing, token_files, toxicity
+from linecraft.llm.labelled import fold
 from linecraft.session import fresh_folder
 
 
@@ -79,3 +80,18 @@ def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"),
         (n_hit > 0).alias("contaminated"),
     )
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score every document for toxicity, with a fifth of the labels held out.
+
+    Per document: ``doc_id, held_out, score, predicted`` (1 from 0.5 on).
+    """
+    docs, labels = _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels")
+    lexicon = toxicity.fit(docs, labels.where(fold(5) != 0))
+    return toxicity.score(docs.select("doc_id", "text"), lexicon).select(
+        "doc_id",
+        (fold(5) == 0).alias("held_out"),
+        F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= 0.5).cast("int").alias("predicted"),
+    )
