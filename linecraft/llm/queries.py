@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linecraft.llm import decontamination, near_duplicates, packing, token_files, toxicity
+from linecraft.llm import decontamination, near_duplicates, packing, quality, token_files, toxicity
 from linecraft.llm.labelled import fold
 from linecraft.session import fresh_folder
 
@@ -95,3 +95,18 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("toxicity").alias("score"),
         (F.col("toxicity") >= 0.5).cast("int").alias("predicted"),
     )
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score every document for quality, with a quarter of the labels held out.
+
+    Per document: ``doc_id, held_out, score, predicted`` (1 from 0.7 on).
+    """
+    docs, labels = _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels")
+    model = quality.fit(docs, labels.where(fold(4) != 2))
+    return quality.score(docs.select("doc_id", "text"), model).select(
+        "doc_id",
+        (fold(4) == 2).alias("held_out"),
+        F.col("quality_score").alias("score"),
+        (F.col("quality_score") >= 0.7).cast("int").alias("predicted"),
+    )
