@@ -30,6 +30,7 @@ class Words:
 
     bounds: np.ndarray  # bounds[i]:bounds[i + 1] are the words of text i
     codes: np.ndarray  # a 64-bit hash of each word
+    starts: np.ndarray  # place of each word's first byte in the block
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -96,7 +97,7 @@ def words(texts: pa.Array, is_word: np.ndarray) -> Words:
     starts[cuts] = True
     first = np.flatnonzero(starts)
     end = np.sort(np.concatenate([np.flatnonzero(change == -1), cuts]))
-    return Words(np.searchsorted(first, bounds), piece_codes(_LOWER[content], first, end))
+    return Words(np.searchsorted(first, bounds), piece_codes(_LOWER[content], first, end), first)
 
 
 def windows(codes: np.ndarray, length: int, seed: int = 0) -> np.ndarray:

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linecraft.llm import decontamination, near_duplicates, packing, quality, token_files, toxicity
+from linecraft.llm import decontamination, near_duplicates, packing, quality, secrets, token_files, toxicity
 from linecraft.llm.labelled import fold
 from linecraft.session import fresh_folder
 
@@ -110,3 +110,22 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("quality_score").alias("score"),
         (F.col("quality_score") >= 0.7).cast("int").alias("predicted"),
     )
+
+
+def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Find secrets in every document.
+
+    Per document: ``doc_id, n_assign, n_access, n_hex, base_sha256, spans``. The
+    digest covers the spans found by pattern, ``spans`` lists all as
+    ``kind:start:end``.
+    """
+    found = secrets.secret_spans(_table(spark, tables_dir, "documents"))
+
+    def listed(spans):
+        return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))))
+
+    def count(kind):
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+
+    by_pattern = F.filter("spans", lambda s: s["kind"] != "novel")
+    return found.select("doc_id", *map(count, secrets.KINDS[:3]), F.sha2(listed(by_pattern), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
