@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linecraft.llm import decontamination, near_duplicates, packing, quality, secrets, token_files, toxicity
+from linecraft.llm import decontamination, fingerprints, near_duplicates, packing, quality, secrets, token_files, toxicity
 from linecraft.llm.labelled import fold
 from linecraft.session import fresh_folder
 
@@ -129,3 +129,12 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     by_pattern = F.filter("spans", lambda s: s["kind"] != "novel")
     return found.select("doc_id", *map(count, secrets.KINDS[:3]), F.sha2(listed(by_pattern), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprint every document and a version of it whose second half was replaced.
+
+    Per document: ``doc_id, n_chars, edited_sha256, fingerprint,
+    edited_fingerprint, near_edited, near_next``.
+    """
+    return fingerprints.compare_with_edits(_table(spark, tables_dir, "documents"))
