@@ -133,6 +133,35 @@ def _search(part, keep_text: bool):
     return run
 
 
+def _parts(benchmark: DataFrame, part_bytes: int) -> Iterator:
+    """The benchmark's passages, broadcast in parts of bounded size."""
+    items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text").where("text IS NOT NULL")
+    parts = max(1, -(-measured_bytes(items) // part_bytes))
+    for part in range(parts):
+        rows = items.where(F.pmod(F.xxhash64("text"), F.lit(parts)) == part).collect()
+        passages = Passages([r["item_id"] for r in rows], [r["text"] for r in rows])
+        yield part == parts - 1, benchmark.sparkSession.sparkContext.broadcast(passages)
+
+
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, part_bytes: int = PART_BYTES) -> DataFrame:
+    """The rows of ``docs`` whose ``text`` holds no benchmark passage; all columns stay."""
+
+    def without(part):
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                found = part.value.find(batch.column(batch.schema.get_field_index("text")))
+                yield batch.filter(pa.array([not hits for _, hits, _ in found], pa.bool_()))
+
+        return run
+
+    clean = docs
+    for last, part in _parts(benchmark, part_bytes):
+        clean = clean.mapInArrow(without(part), docs.schema)
+        if not last:
+            clean = materialize(clean, "clean-documents")
+    return clean
+
+
 def benchmark_passages(docs: DataFrame, benchmark: DataFrame, part_bytes: int = PART_BYTES) -> DataFrame:
     """Benchmark passages in ``docs``: ``doc_id, n_words, hits, items``.
 
@@ -144,16 +173,10 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, part_bytes: int =
     words. Items without an id hit words but aren't listed. An empty benchmark
     hits nothing. Other columns are not read.
     """
-    spark = docs.sparkSession
-    items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text").where("text IS NOT NULL")
-    parts = max(1, -(-measured_bytes(items) // part_bytes))
     found = docs.select(F.col("doc_id").cast("bigint"), "text")
-    for part in range(parts):
-        rows = items.where(F.pmod(F.xxhash64("text"), F.lit(parts)) == part).collect()
-        passages = spark.sparkContext.broadcast(Passages([r["item_id"] for r in rows], [r["text"] for r in rows]))
-        more = part < parts - 1
-        schema = f"doc_id bigint, {'text string, ' * more}n_words bigint, hits array<bigint>, items array<string>"
-        found = found.mapInArrow(_search(passages, more), schema)
-        if more:
+    for last, part in _parts(benchmark, part_bytes):
+        schema = f"doc_id bigint, {'' if last else 'text string, '}n_words bigint, hits array<bigint>, items array<string>"
+        found = found.mapInArrow(_search(part, not last), schema)
+        if not last:
             found = materialize(found, "passages")
     return found

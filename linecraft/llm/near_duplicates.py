@@ -175,3 +175,19 @@ def near_duplicates(docs: DataFrame, percent: int = 80, shingle: int = 5) -> Dat
         F.when(F.col("doc_id").isNotNull(), component).alias("component_id"),
         F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept"),
     )
+
+
+def drop_near_duplicates(docs: DataFrame, percent: int = 80, shingle: int = 5) -> DataFrame:
+    """One row of ``docs`` for each group of near duplicates, the one with the smallest ``doc_id``.
+
+    All columns stay. Of repeated rows (equal ``doc_id`` and ``text``) one is
+    kept; rows without an id all stay.
+    """
+    found = near_duplicates(docs, percent, shingle).select("doc_id", "kept").where("doc_id IS NOT NULL")
+    # A repeated id can have a text that is kept and one that isn't.
+    found = materialize(found.groupBy("doc_id").agg(F.max("kept").alias("kept"), F.count("*").alias("n")), "kept")
+    left = docs.join(broadcast_if_small(found.where("NOT kept").select("doc_id")), "doc_id", "left_anti")
+    repeated = broadcast_if_small(found.where("kept AND n > 1").select("doc_id"))
+    once = left.join(repeated, "doc_id", "left_anti")
+    again = left.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return once.unionByName(again).select(*docs.columns)

@@ -11,8 +11,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linecraft.llm import decontamination, fingerprints, near_duplicates, packing, quality, secrets, token_files, toxicity
+from linecraft.llm import decontamination, fingerprints, near_duplicates, packing, quality, secrets, token_files, toxicity, url_filter, warc
 from linecraft.llm.labelled import fold
+from linecraft.operators.joins import materialize
 from linecraft.session import fresh_folder
 
 
@@ -138,3 +139,31 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     edited_fingerprint, near_edited, near_next``.
     """
     return fingerprints.compare_with_edits(_table(spark, tables_dir, "documents"))
+
+
+def derived_web_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write metadata and plain-text records of all stored pages as WARC files, and list them.
+
+    Per record: ``page_id, type, record_id, refers_to, target_uri,
+    source_digest, digest, length``.
+    """
+    records = materialize(warc.derive(warc.responses(_table(spark, tables_dir, "pages")), created="2026-01-01T00:00:00Z"), "web-records")
+    warc.write_warc(records, fresh_folder(spark, "warc"))
+    return records.select(
+        F.col("source_id").alias("page_id"), "type", "record_id", "refers_to", "target_uri", "source_digest", "digest", "length"
+    )
+
+
+#: Rules of the page filter: verdict, host, path.
+PAGE_RULES = [
+    ("allow", "org", "/"),
+    ("block", "example.org", "/es/"),
+    ("block", "example.org", "/en/1"),
+    ("allow", "com", "/fr/"),
+    ("block", "com", "/de/"),
+]
+
+
+def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Allow or block every page by rules and by its aliases: ``page_id, host, path, rule, verdict``."""
+    return url_filter.judge_pages(_table(spark, tables_dir, "pages"), PAGE_RULES)

@@ -275,3 +275,15 @@ def score(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
 
     schema = StructType([*docs.schema.fields, StructField("toxicity", DoubleType())])
     return docs.mapInArrow(run, schema)
+
+
+def drop_toxic(docs: DataFrame, lexicon: Lexicon, threshold: float = 0.5) -> DataFrame:
+    """The rows of ``docs`` whose ``text`` scores below ``threshold``; all columns stay."""
+    shared = docs.sparkSession.sparkContext.broadcast(lexicon)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            scores = shared.value.scores(batch.column(batch.schema.get_field_index("text")))
+            yield batch.filter(pa.array(scores < threshold))
+
+    return docs.mapInArrow(run, docs.schema)
