@@ -9,15 +9,15 @@ are compared: documents that share a band are candidates.
 Links decide components, so a group of similar documents needs no comparison of
 all its pairs. Every document of a band is first compared with the band's
 smallest member. Only documents of a band that are then still in different
-components are compared with each other, and the triangle inequality of the
-Jaccard distance rules out most of these pairs by their distances to the
-smallest member. Documents with equal sets are one class with one signature.
+components can add links, and of these only pairs whose parity sketches leave it
+possible are compared. Documents with equal sets are one class with one signature.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -30,12 +30,18 @@ from linecraft.operators.joins import broadcast_if_small, materialize
 
 #: Values in a band, and bands. A pair of similarity 0.8 is missed with a chance of 5e-4, one of 0.85 with 2e-6.
 ROWS, BANDS = 8, 42
+#: 64-bit words of the parity sketch that bounds how many shingles two sets don't share.
+PARITY_WORDS = 8
+
+
+@cache
+def _functions(rows: int, bands: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash functions for a signature of ``bands`` times ``rows`` values, and the factors that join a band."""
+    n, random = rows * bands // 2, np.random.default_rng([rows, bands])
+    factors = random.integers(0, 1 << 31, (n, 1), dtype=np.uint32) * np.uint32(2) + np.uint32(1)
+    joins = random.integers(0, 1 << 63, (bands, rows), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+    return random.integers(0, 1 << 32, (n, 1), dtype=np.uint32), factors, joins
 
-_HASHES = ROWS * BANDS // 2
-_random = np.random.default_rng(11)
-_XOR = _random.integers(0, 1 << 32, (_HASHES, 1), dtype=np.uint32)
-_FACTOR = _random.integers(0, 1 << 31, (_HASHES, 1), dtype=np.uint32) * np.uint32(2) + np.uint32(1)
-_BAND = _random.integers(0, 1 << 63, (BANDS, ROWS), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 _IS_WORD = np.ones(256, bool)
 _IS_WORD[[9, 10, 11, 12, 13, 32]] = False
@@ -53,19 +59,21 @@ def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
                 yield windows(found.codes[a:b], b - a) if b > a else shingles[:0]
 
 
-def signature(shingles: np.ndarray) -> np.ndarray:
+def signature(shingles: np.ndarray, rows: int = ROWS, bands: int = BANDS) -> np.ndarray:
     """Band keys of a shingle set that isn't empty."""
-    low, high = np.full(_HASHES, 0xFFFFFFFF, np.uint32), np.zeros(_HASHES, np.uint32)
-    for at in range(0, len(shingles), 4096):
-        hashes = (shingles[None, at : at + 4096].astype(np.uint32) ^ _XOR) * _FACTOR
+    flips, factors, joins = _functions(rows, bands)
+    low, high = np.full(len(flips), 0xFFFFFFFF, np.uint32), np.zeros(len(flips), np.uint32)
+    for at in range(0, len(shingles), 1024):
+        hashes = (shingles[None, at : at + 1024].astype(np.uint32) ^ flips) * factors
         np.minimum(low, hashes.min(axis=1), out=low)
         np.maximum(high, hashes.max(axis=1), out=high)
-    return mix((np.concatenate([low, high]).reshape(BANDS, ROWS).astype(np.uint64) * _BAND).sum(axis=1)).view(np.int64)
+    return mix((np.concatenate([low, high]).reshape(bands, rows).astype(np.uint64) * joins).sum(axis=1)).view(np.int64)
 
 
 def smallest_hashes(shingles: np.ndarray, n: int) -> np.ndarray:
     """The least hash of a set that isn't empty, under each of ``n`` hash functions."""
-    least = ((shingles[None].astype(np.uint32) ^ _XOR[:n]) * _FACTOR[:n]).min(axis=1)
+    flips, factors, _ = _functions(ROWS, BANDS)
+    least = ((shingles[None].astype(np.uint32) ^ flips[:n]) * factors[:n]).min(axis=1)
     return least.astype(np.int64) + (np.arange(n) << 32)
 
 
@@ -86,11 +94,20 @@ def _signatures(size: int):
     return run
 
 
+def _parity(shingles: np.ndarray) -> np.ndarray:
+    """For each of the sketch's bits, whether an odd number of shingles falls on it."""
+    odd = np.bincount((shingles % np.uint64(64 * PARITY_WORDS)).astype(np.int64), minlength=64 * PARITY_WORDS) % 2
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _sets(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [s.view(np.int64) for s in shingle_sets(batch.column("text"), size)]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sets, pa.list_(pa.int64()))], ["doc_id", "shingles"])
+            sets = list(shingle_sets(batch.column("text"), size))
+            columns = [[s.view(np.int64) for s in sets], [_parity(s) for s in sets]]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), *(pa.array(c, pa.list_(pa.int64())) for c in columns)], ["doc_id", "shingles", "parity"]
+            )
 
     return run
 
@@ -107,6 +124,21 @@ def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     )
 
 
+def _not_linked_yet(placed: DataFrame, percent: int) -> DataFrame:
+    """Pairs (``a``, ``b``) that share a band, lie in different groups and can be alike enough.
+
+    Each bit of the parity sketches that differs needs a shingle of its own that
+    only one of the sets has. Pairs with more such bits than the wanted similarity
+    allows are left out inside the join, and no pair that is alike is lost.
+    """
+    x, y = placed.alias("x"), placed.alias("y")
+    both = F.col("x.n") + F.col("y.n")
+    apart = sum(F.bit_count(F.col(f"x.p{i}").bitwiseXOR(F.col(f"y.p{i}"))) for i in range(PARITY_WORDS))
+    alike = F.greatest(apart, F.abs(F.col("x.n") - F.col("y.n"))) * (100 + percent) <= both * (100 - percent)
+    pairs = x.join(y, (F.col("x.band") == F.col("y.band")) & (F.col("x.group") < F.col("y.group")) & alike)
+    return pairs.select(F.col("x.first_id").alias("a"), F.col("y.first_id").alias("b")).distinct()
+
+
 def near_duplicates(docs: DataFrame, percent: int = 80, shingle: int = 5) -> DataFrame:
     """Component of each document: ``doc_id, n_shingles, component_id, kept``.
 
@@ -120,7 +152,6 @@ def near_duplicates(docs: DataFrame, percent: int = 80, shingle: int = 5) -> Dat
     their own text. Other columns are not read.
     """
     docs = docs.select(F.col("doc_id").cast("bigint"), "text")
-    spread = (100 - percent) / 100 + 1e-9
     signed = materialize(
         docs.mapInArrow(_signatures(shingle), "doc_id bigint, n_shingles bigint, class binary, bands array<bigint>"), "signatures"
     )
@@ -135,7 +166,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80, shingle: int = 5) -> Dat
     members = materialize(banded.join(centres.drop("_n"), "band"), "band-members")
     needed = members.select(F.col("first_id").alias("doc_id")).distinct()
     sets = materialize(
-        docs.join(broadcast_if_small(needed), "doc_id", "left_semi").mapInArrow(_sets(shingle), "doc_id bigint, shingles array<bigint>"),
+        docs.join(broadcast_if_small(needed), "doc_id", "left_semi").mapInArrow(_sets(shingle), "doc_id bigint, shingles array<bigint>, parity array<bigint>"),
         "shingle-sets",
     )
 
@@ -147,23 +178,13 @@ def near_duplicates(docs: DataFrame, percent: int = 80, shingle: int = 5) -> Dat
         "compared",
     )
     groups = connected_components(linked(to_centre).select("a", "b"))
-    placed = (
-        members.where("first_id != centre")
-        .join(to_centre.select(F.col("a").alias("first_id"), F.col("b").alias("centre"), (1 - F.col("shared") / F.col("total")).alias("away")), ["first_id", "centre"])
-        .join(groups.withColumnRenamed("node", "first_id"), "first_id", "left")
-        .select("band", "first_id", "n", "away", F.coalesce("component", "first_id").alias("group"))
-    )
+    placed = members.select("band", "first_id").join(groups.withColumnRenamed("node", "first_id"), "first_id", "left")
+    placed = placed.select("band", "first_id", F.coalesce("component", "first_id").alias("group"))
     apart = placed.groupBy("band").agg(F.min("group").alias("_low"), F.max("group").alias("_high")).where("_low != _high")
-    placed = materialize(placed.join(apart.select("band"), "band"), "band-members")
-    x, y = placed.alias("x"), placed.alias("y")
-    rest = x.join(
-        y,
-        (F.col("x.band") == F.col("y.band"))
-        & (F.col("x.group") < F.col("y.group"))
-        & (F.abs(F.col("x.away") - F.col("y.away")) <= spread)
-        & (F.least("x.n", "y.n") * 100 >= F.greatest("x.n", "y.n") * percent),
-    ).select(F.col("x.first_id").alias("a"), F.col("y.first_id").alias("b"))
-    more = linked(_compared(rest.distinct(), sets)).select("a", "b")
+    parities = sets.select(F.col("doc_id").alias("first_id"), F.size("shingles").alias("n"), *[F.get("parity", F.lit(i)).alias(f"p{i}") for i in range(PARITY_WORDS)])
+    placed = materialize(placed.join(apart.select("band"), "band").join(parities, "first_id"), "crowded-bands")
+    rest = _not_linked_yet(placed, percent)
+    more = linked(_compared(rest, sets)).select("a", "b")
     groups = connected_components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more))
     named = classes.select("class", "first_id").join(groups.withColumnRenamed("node", "first_id"), "first_id", "left")
     component = F.coalesce("component", "first_id", "doc_id")
