@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linecraft.llm.hashing import blocks, windows, words
+from linecraft.llm.hashing import blocks, slices, windows, words
 from linecraft.operators.joins import materialize, measured_bytes
 
 #: Words in a window, and in a k-gram.
@@ -116,7 +116,7 @@ def _union(ranges: list[int]) -> list[int]:
 def _search(part, keep_text: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         passages = part.value
-        for batch in batches:
+        for batch in slices(batches):
             counts, hits, items = [], [], []
             for n, ranges, found in passages.find(batch.column("text")):
                 counts.append(n)
@@ -148,7 +148,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, part_bytes: int = P
 
     def without(part):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
+            for batch in slices(batches):
                 found = part.value.find(batch.column(batch.schema.get_field_index("text")))
                 yield batch.filter(pa.array([not hits for _, hits, _ in found], pa.bool_()))
 

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linecraft.llm.hashing import blocks, piece_codes, text_bytes, words
+from linecraft.llm.hashing import blocks, piece_codes, slices, text_bytes, words
 
 #: Words in a phrase, on average.
 PHRASE_WORDS = 4
@@ -115,7 +115,7 @@ _COLUMNS = (
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     names = [c.split()[0] for c in _COLUMNS.split(", ")]
     waiting: tuple | None = None  # the last document seen, which needs the next one
-    for batch in batches:
+    for batch in slices(batches):
         rows = list(zip(*(batch.column(c).to_pylist() for c in ("part", "ahead", "doc_id", "text"))))
         rows = [waiting, *rows] if waiting else rows
         waiting = rows[-1]

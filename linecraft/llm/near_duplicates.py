@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linecraft.llm.components import connected_components
-from linecraft.llm.hashing import blocks, mix, windows, words
+from linecraft.llm.hashing import blocks, mix, slices, windows, words
 from linecraft.operators.joins import broadcast_if_small, materialize
 
 #: Values in a band, and bands. A pair of similarity 0.8 is missed with a chance of 5e-4, one of 0.85 with 2e-6.
@@ -79,7 +79,7 @@ def smallest_hashes(shingles: np.ndarray, n: int) -> np.ndarray:
 
 def _signatures(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             counts, classes, bands, known = [], [], [], {}
             for shingles in shingle_sets(batch.column("text"), size):
                 name = hashlib.blake2b(shingles.tobytes(), digest_size=16).digest()
@@ -102,7 +102,7 @@ def _parity(shingles: np.ndarray) -> np.ndarray:
 
 def _sets(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             sets = list(shingle_sets(batch.column("text"), size))
             columns = [[s.view(np.int64) for s in sets], [_parity(s) for s in sets]]
             yield pa.RecordBatch.from_arrays(

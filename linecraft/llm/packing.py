@@ -16,6 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linecraft.llm.hashing import slices
 from linecraft.llm.tokens import encoder
 
 WINDOW = 2048
@@ -96,7 +97,7 @@ def _pack(tokenizer: str, end_id: int, window: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sequence, held = TaskContext.get().partitionId() << 32, 0
         doc_ids, ids = [], []
-        for batch in batches:
+        for batch in slices(batches):
             found, n = encoder(tokenizer).encode(batch.column("text"))
             ends = np.cumsum(n)
             for doc_id, first, end in zip(batch.column("doc_id").to_pylist(), ends - n, ends):

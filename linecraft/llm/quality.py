@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from linecraft.llm.hashing import blocks, mix, text_bytes, words
+from linecraft.llm.hashing import blocks, mix, slices, text_bytes, words
 from linecraft.llm.labelled import labelled_sample
 
 #: Labelled documents used to fit the tables, at most about.
@@ -165,7 +165,7 @@ def fit_tables(features: np.ndarray, labels: np.ndarray) -> AdditiveModel:
 
 
 def _sample_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in slices(batches):
         rows = text_features(batch.column("text")).tolist()
         yield pa.RecordBatch.from_arrays([batch.column("label"), pa.array(rows, pa.list_(pa.float64()))], ["label", "features"])
 
@@ -187,7 +187,7 @@ def score(docs: DataFrame, model: AdditiveModel) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             yield batch.append_column("quality_score", pa.array(shared.value.scores(text_features(batch.column("text"))), pa.float64()))
 
     return docs.mapInArrow(run, StructType([*docs.schema.fields, StructField("quality_score", DoubleType())]))

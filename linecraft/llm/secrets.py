@@ -18,7 +18,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linecraft.llm.hashing import blocks, text_bytes
+from linecraft.llm.hashing import blocks, slices, text_bytes
 
 #: Kinds of spans; the first three are matched by pattern.
 KINDS = ["assign", "access", "hex", "novel"]
@@ -111,7 +111,7 @@ _SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end
 
 
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in slices(batches):
         spans = [[dict(zip(("kind", "start", "end"), s)) for s in found] for found in secrets_in(batch.column("text"))]
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(spans, _SPANS)], ["doc_id", "spans"])
 
@@ -140,7 +140,7 @@ def redact_secrets(docs: DataFrame) -> DataFrame:
     """``docs`` with the secrets in ``text`` replaced by a mark; all rows and columns stay."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             place = batch.schema.get_field_index("text")
             texts = batch.column(place).to_pylist()
             found = secrets_in(batch.column(place))

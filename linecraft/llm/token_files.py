@@ -22,6 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from linecraft.llm.hashing import slices
 from linecraft.llm.tokens import encoder
 
 BLOCK_IDS = 1 << 15
@@ -64,7 +65,7 @@ def _chunks(tokenizer: str, end_id: int):
             kinds = [pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.list_(pa.binary())]
             return pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip(values, kinds)], names)
 
-        for batch in batches:
+        for batch in slices(batches):
             found, n = encoder(tokenizer).encode(batch.column("text"))
             ends = np.cumsum(n)
             for doc_id, first, end in zip(batch.column("doc_id").to_pylist(), ends - n, ends):

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from linecraft.llm.hashing import blocks
+from linecraft.llm.hashing import blocks, slices
 from linecraft.llm.labelled import labelled_sample
 from linecraft.llm.near_duplicates import shingle_sets, smallest_hashes
 
@@ -178,7 +178,7 @@ def _fit_weights(features: np.ndarray, labels: np.ndarray) -> np.ndarray:
 
 def _beginnings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Distinct words of each text, and their beginnings."""
-    for batch in batches:
+    for batch in slices(batches):
         found = []
         for text in pc.utf8_lower(batch.column("text")).to_pylist():
             words = set(re.findall(r"[^\W_]+", text))
@@ -190,7 +190,7 @@ def _evidence(candidates):
     """Of each toxic text: its candidate terms, and hashes that it shares with near copies only."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             marks = [smallest_hashes(s, 16).tolist() if len(s) else [] for s in shingle_sets(batch.column("text"), 3)]
             for found in _beginnings(iter([batch])):
                 terms = [[t for t in row if t in candidates.value] for row in found.column("terms").to_pylist()]
@@ -238,7 +238,7 @@ def learn_terms(sample: DataFrame) -> list[str]:
 
 def _with_features(lexicon):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             counts = lexicon.value.features(batch.column("text"))
             yield pa.RecordBatch.from_arrays([batch.column("label"), pa.array(counts.tolist(), pa.list_(pa.float64()))], ["label", "counts"])
 
@@ -270,7 +270,7 @@ def score(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(lexicon)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             yield batch.append_column("toxicity", pa.array(shared.value.scores(batch.column("text")), pa.float64()))
 
     schema = StructType([*docs.schema.fields, StructField("toxicity", DoubleType())])
@@ -282,7 +282,7 @@ def drop_toxic(docs: DataFrame, lexicon: Lexicon, threshold: float = 0.5) -> Dat
     shared = docs.sparkSession.sparkContext.broadcast(lexicon)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             scores = shared.value.scores(batch.column(batch.schema.get_field_index("text")))
             yield batch.filter(pa.array(scores < threshold))
 
