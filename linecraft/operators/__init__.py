@@ -6,6 +6,7 @@ from linecraft.operators.joins import (
     broadcast_if_small,
     current_values,
     enrich,
+    join_names,
     join_pairs,
     join_tagged,
     materialize,
@@ -33,6 +34,7 @@ __all__ = [
     "drop_blank",
     "enrich",
     "format_lines",
+    "join_names",
     "join_pairs",
     "join_tagged",
     "last_per_key",

@@ -17,15 +17,14 @@ from linecraft.operators.records import tokenize
 
 
 def checked_sum(value: Column | str) -> Column:
-    """64-bit sum aggregate that fails the job on overflow, whatever the ANSI setting.
+    """64-bit sum aggregate that fails the job if the total doesn't fit, whatever the ANSI setting.
 
-    ``try_sum`` gives NULL when the sum overflows; a NULL sum over at least
-    one non-NULL value is therefore an overflow and raises an error.
+    Rows are added as decimals, so the order in which they meet decides nothing.
     """
     col = (F.col(value) if isinstance(value, str) else value).cast("bigint")
-    total = F.try_sum(col)
-    overflow = total.isNull() & (F.count(col) > 0)
-    return F.when(overflow, F.raise_error(F.lit("64-bit sum overflow"))).otherwise(total).cast("bigint")
+    total = F.sum(col.cast("decimal(19,0)"))
+    fits = total.between(F.lit(-(2**63)).cast("decimal(19,0)"), F.lit(2**63 - 1).cast("decimal(19,0)"))
+    return F.when(total.isNull() | fits, total.cast("bigint")).otherwise(F.raise_error(F.lit("64-bit sum overflow")).cast("bigint"))
 
 
 def sum_by_key(df: DataFrame, key: str | Sequence[str], value: str, total: str = "total") -> DataFrame:

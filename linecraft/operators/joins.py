@@ -175,7 +175,13 @@ def enrich(
     broadcast, so the records are not shuffled at all. Beyond it both sides
     are shuffled and hot record keys are salted (:func:`skew_join`).
     """
-    names = materialize(names)
+    return join_names(records, materialize(names), key, limit_bytes, how)
+
+
+def join_names(
+    records: DataFrame, names: DataFrame, key: str, limit_bytes: int = BROADCAST_LIMIT_BYTES, how: str = "inner"
+) -> DataFrame:
+    """:func:`enrich` with a name table that is already written."""
     if measured_bytes(names) <= limit_bytes:
         return records.join(F.broadcast(names), key, how)
     return skew_join(names, records, key, how=how)

@@ -74,12 +74,13 @@ def distinct_tokens(tokens: DataFrame, by: Sequence[str], lg_k: int = 16, total_
     Each group builds one HyperLogLog sketch (2^lg_k buckets, relative error
     about 1.04 / 2^(lg_k/2), 0.4% for 16); the overall row is the union of the
     group sketches, so the tokens are scanned and shuffled once (the second
-    branch reuses the first branch's exchange).
+    branch reuses the first branch's exchange). Sketches skip empty strings, so
+    every token is counted with a character before it.
     """
     if len(by) != 1:
         raise ValueError("distinct_tokens groups by exactly one column")
     group = by[0]
-    sketches = tokens.groupBy(group).agg(F.hll_sketch_agg("word", lg_k).alias("_s"))
+    sketches = tokens.groupBy(group).agg(F.hll_sketch_agg(F.concat(F.lit("="), "word"), lg_k).alias("_s"))
     per_group = sketches.select(F.col(group), F.hll_sketch_estimate("_s").cast("double").alias("est_distinct"))
     overall = sketches.agg(F.hll_union_agg("_s").alias("_s")).select(
         F.lit(total_label).alias(group), F.hll_sketch_estimate("_s").cast("double").alias("est_distinct")

@@ -14,11 +14,11 @@ fields; the lenient job quarantines those lines instead.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linecraft.functions import compact_fields, fail_when, field, is_blank
-from linecraft.operators import BROADCAST_LIMIT_BYTES, current_values, enrich, usable_names
+from linecraft.operators import BROADCAST_LIMIT_BYTES, current_values, enrich, join_names, materialize, usable_names
 from linecraft.session import fresh_folder
 from linecraft.sinks import write_sorted_lines
 from linecraft.sources import RECORDS, ROSTER, file_order, read_numbered_lines, read_table, table_path
@@ -68,12 +68,18 @@ def enriched(
     With ``on_error='fail'`` an enriched record with fewer than three fields
     fails the job; otherwise ``f2`` is NULL for it and callers route it.
     """
-    joined = enrich(probe(records, on_error), usable_names(names), "key", limit_bytes)
-    f1, f2 = field("_f", 1), field("_f", 2)
+    probed, names = probe(records, on_error), materialize(usable_names(names), "names")
+    if on_error == "fail" and names.isEmpty():
+        # Spark skips the records of a join with an empty side, and with them the check of their keys.
+        probed.select("key").write.format("noop").mode("overwrite").save()
+    joined = join_names(probed, names, "key", limit_bytes)
+    fields = F.col("_f")
     if on_error == "fail":
+        # Both fields come from the checked array, so the check holds whichever of them a job reads.
         message = F.concat(F.lit("record line has fewer than three fields: "), F.col("line"))
-        f1 = fail_when(F.size("_f") < 3, message, f1)
-    return joined.withColumn("f1", f1).withColumn("f2", f2)
+        # Naming the name keeps a later filter on them above the join: unmatched records may be short.
+        fields = fail_when((F.size("_f") < 3) & F.col("name").isNotNull(), message, fields)
+    return joined.withColumn("f1", field(fields, 1)).withColumn("f2", field(fields, 2))
 
 
 def lookup_rows(records: DataFrame, entries: DataFrame, order: Column | None = None) -> DataFrame:
@@ -204,6 +210,24 @@ def roster_key_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def roster_name_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every change of a student's roster name in file order, to audit corrections and blank overrides.
+
+    ``(key, change_no, line_id, old_name, new_name, is_blank)``: one row per
+    line whose name differs from that of the student's line before.
+    """
+    in_order = Window.partitionBy("key").orderBy("file_path", "line_no", "line_id", "name")
+    lines = roster_entries(_roster(spark, tables_dir)).withColumn("old_name", F.lag("name").over(in_order))
+    return lines.where(F.col("old_name") != F.col("name")).select(
+        "key",
+        F.row_number().over(in_order).cast("bigint").alias("change_no"),
+        "line_id",
+        "old_name",
+        F.col("name").alias("new_name"),
+        is_blank("name").alias("is_blank"),
+    )
+
+
 def roster_lookup_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The roster as lookup rows: ``(file_path, line_no, key, name)``."""
     return roster_entries(_roster(spark, tables_dir)).select("file_path", "line_no", "key", "name")

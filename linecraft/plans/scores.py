@@ -223,7 +223,10 @@ def exam_score_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     whose label does not have that shape are left out. Malformed scores fail
     the job as in the sorts.
     """
-    kept = valid_scores(score_lines(spark, tables_dir)).where(F.col("label").rlike(LABEL))
+    kept = valid_scores(score_lines(spark, tables_dir)).where(
+        # The score comes first, so that a malformed one fails whatever its label.
+        F.col("sort_key").isNotNull() & F.col("label").rlike(LABEL)
+    )
     parts = kept.select(
         F.regexp_extract("label", LABEL, 2).alias("exam"),
         F.regexp_extract("label", LABEL, 3).alias("student"),

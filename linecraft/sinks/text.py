@@ -12,54 +12,65 @@ from __future__ import annotations
 import os
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from linecraft.session import local_path
-
-# Spark names output files part-NNNNN by task number; beyond 99,999 tasks the
-# names no longer sort in task order, so ordered outputs stay below that.
+# Spark names output files part-NNNNN by task number; beyond this many the
+# names no longer sort in task order.
 MAX_ORDERED_FILES = 99_999
 
+#: File that marks a folder as output of this library.
+MARKER = "_linecraft_output"
+
 
 def _ordered_partitions(df: DataFrame, files: int | None) -> int:
     wanted = files or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return max(1, min(wanted, MAX_ORDERED_FILES))
+    if wanted > MAX_ORDERED_FILES:
+        raise ValueError(f"{wanted} ordered files: names sort in order up to {MAX_ORDERED_FILES} only")
+    return max(1, wanted)
 
 
-def _normal(path: str) -> str:
-    local = local_path(path)
-    if local is not None:
-        return os.path.realpath(local).rstrip("/") + "/"
-    return path.rstrip("/") + "/"
+def _located(path: str):
+    """The Hadoop path of ``path`` and its file system."""
+    spark = SparkSession.active()
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    system = found.getFileSystem(spark._jsc.hadoopConfiguration())
+    return system.makeQualified(found), system
 
 
-def _is_job_output(name: str) -> bool:
-    """File names a job of this library writes into its output folders."""
-    return name.startswith(("part-", "_", ".")) or "=" in name
+def _places(path: str) -> list[str]:
+    """Full addresses of what ``path``, which may hold wildcards, stands for."""
+    found, system = _located(path)
+    places = [str(s.getPath()) for s in system.globStatus(found) or []] or [str(found)]
+    local = [os.path.realpath(p.removeprefix("file:")) if p.startswith("file:/") else p for p in places]
+    return [p.rstrip("/") + "/" for p in local]
 
 
 def check_no_overlap(output: str, inputs: Sequence[str] = ()) -> None:
-    """Refuse an output that overlaps an input or holds anything but job output.
+    """Refuse an output that overlaps an input or wasn't written by this library.
 
-    Replacing an output deletes the folder before the job runs, so an output
-    that is, contains or lies inside an input would destroy that input, and a
-    folder holding other files (not ``part-*`` files, markers or ``key=value``
-    band folders) is not replaced either.
+    Replacing an output deletes the folder before the job runs. An output that
+    is, contains or lies inside an input would destroy that input. A folder with
+    files in it is replaced only if it carries the marker of an earlier output.
     """
-    out = _normal(output)
+    (out,) = _places(output)[:1]
     for source in inputs:
-        src = _normal(source)
-        if out.startswith(src) or src.startswith(out):
+        if any(out.startswith(place) or place.startswith(out) for place in _places(source)):
             raise ValueError(f"output {output!r} overlaps input {source!r}")
-    local = local_path(output)
-    if local is None or not os.path.exists(local):
+    found, system = _located(output)
+    if not system.exists(found):
         return
-    if not os.path.isdir(local):
+    if not system.getFileStatus(found).isDirectory():
         raise ValueError(f"output {output!r} is a file, not a folder")
-    foreign = [name for name in os.listdir(local) if not _is_job_output(name)]
-    if foreign:
-        raise ValueError(f"output {output!r} holds {foreign[0]!r}, which is not job output; not replacing it")
+    names = [s.getPath().getName() for s in system.listStatus(found)]
+    if names and MARKER not in names:
+        raise ValueError(f"output {output!r} holds {names[0]!r} and isn't marked as job output; not replacing it")
+
+
+def _replace(writer: DataFrameWriter, path: str) -> None:
+    writer.mode("overwrite").text(path)
+    found, system = _located(path)
+    system.create(SparkSession.active()._jvm.org.apache.hadoop.fs.Path(found, MARKER), True).close()
 
 
 def write_lines(
@@ -76,7 +87,7 @@ def write_lines(
     rows = df.select(col.alias("value")).where(F.col("value").isNotNull())
     if single_file:
         rows = rows.coalesce(1)
-    rows.write.mode("overwrite").text(path)
+    _replace(rows.write, path)
 
 
 def write_key_values(
@@ -109,11 +120,12 @@ def write_sorted_lines(
     keyed = df.withColumn("value", col)
     if files == 1:
         ordered = keyed.repartition(1).sortWithinPartitions(*order)
-    elif files or _ordered_partitions(keyed, None) == MAX_ORDERED_FILES:
+    elif files:
         ordered = keyed.repartitionByRange(_ordered_partitions(keyed, files), *order).sortWithinPartitions(*order)
     else:
+        _ordered_partitions(keyed, None)
         ordered = keyed.orderBy(*order)
-    ordered.select("value").write.mode("overwrite").text(path)
+    _replace(ordered.select("value").write, path)
 
 
 def write_banded_lines(
@@ -134,17 +146,6 @@ def write_banded_lines(
     check_no_overlap(path, inputs)
     col = F.col(line) if isinstance(line, str) else line
     keys = [F.col(band), *order]
-    ranges = _ordered_partitions(df, None)
-    keyed = df.withColumn("value", col)
-    if ranges == MAX_ORDERED_FILES:
-        keyed = keyed.repartitionByRange(ranges, *keys)
-    else:
-        keyed = keyed.repartitionByRange(*keys)
-    (
-        keyed
-        .sortWithinPartitions(*keys)
-        .select(band, "value")
-        .write.mode("overwrite")
-        .partitionBy(band)
-        .text(path)
-    )
+    _ordered_partitions(df, None)
+    keyed = df.withColumn("value", col).repartitionByRange(*keys)
+    _replace(keyed.sortWithinPartitions(*keys).select(band, "value").write.partitionBy(band), path)

@@ -33,12 +33,11 @@ def read_lines(spark: SparkSession, paths: str | Sequence[str], recursive: bool
 
     Several paths are read as one input and duplicates stay (UNION ALL).
     ``recursive`` reads nested folders without turning ``key=value`` folder
-    names into columns.
+    names into columns. Spark gives paths as URIs; they are decoded here.
     """
     reader = spark.read.option("recursiveFileLookup", str(recursive).lower())
-    return reader.text(_as_list(paths)).select(
-        F.col("_metadata.file_path").alias("file_path"), F.col("value").alias("line")
-    )
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    return reader.text(_as_list(paths)).select(path.alias("file_path"), F.col("value").alias("line"))
 
 
 def tag_by_path(df: DataFrame, marker: str = "stu", path_col: str = "file_path") -> DataFrame:

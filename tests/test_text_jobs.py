@@ -12,7 +12,7 @@ import pytest
 from linecraft.cli import main
 from linecraft.sinks import write_key_values
 from linecraft.sinks.text import MAX_ORDERED_FILES, _ordered_partitions
-from linecraft.sources import read_key_values
+from linecraft.sources import read_key_values, read_lines
 
 
 @pytest.fixture()
@@ -199,7 +199,24 @@ def test_key_values_round_trip_unquoted(spark, workdir):
     assert back == set(rows)
 
 
-def test_ordered_outputs_stay_below_five_digit_file_names(spark):
+def test_too_many_ordered_files_are_refused(spark):
     df = spark.range(3)
-    assert _ordered_partitions(df, 250_000) == MAX_ORDERED_FILES == 99_999
-    assert _ordered_partitions(df, 3) == 3
+    assert _ordered_partitions(df, MAX_ORDERED_FILES) == 99_999
+    with pytest.raises(ValueError, match="250000 ordered files"):
+        _ordered_partitions(df, 250_000)
+
+
+def test_delivered_folders_are_never_replaced(spark, workdir):
+    # Made-up delivered files, in folders named like job output.
+    for dept in ("dept=3", "dept=4"):
+        write_file(f"{workdir}/in/{dept}/dt=2026-05-01", "a.txt", ["x"])
+    write_file(f"{workdir}/other", "b.txt", ["y"])
+    assert run(spark, "word-count", f"{workdir}/other", f"{workdir}/in/dept=3") == 1
+    assert run(spark, "word-count", f"{workdir}/in/dept=*/dt=*", f"{workdir}/in/dept=3") == 1
+    assert run(spark, "word-count", f"file://{workdir}/other", f"{workdir}/other") == 1
+    assert os.path.exists(f"{workdir}/in/dept=3/dt=2026-05-01/a.txt") and os.path.exists(f"{workdir}/other/b.txt")
+
+
+def test_paths_with_spaces_are_decoded(spark, workdir):
+    write_file(f"{workdir}/in/a b+c", "stu 1.txt", ["x"])
+    assert [r.file_path.endswith("/in/a b+c/stu 1.txt") for r in read_lines(spark, f"{workdir}/in").collect()] == [True]
