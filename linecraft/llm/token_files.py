@@ -107,8 +107,8 @@ def write_token_file(docs: DataFrame, path: str, tokenizer: str, end_id: int) ->
         (F.col("_before") + F.col("shard_start")).alias("start"),
         "n_ids",
         F.size("doc_ids").alias("n_docs"),
-        F.element_at("doc_ids", 1).alias("first_doc_id"),
-        F.element_at("doc_ids", -1).alias("last_doc_id"),
+        F.array_min("doc_ids").alias("first_doc_id"),
+        F.array_max("doc_ids").alias("last_doc_id"),
     )
     index.write.parquet(f"{path}/index")
 
@@ -130,7 +130,7 @@ def read_token_file(spark: SparkSession, path: str, first_doc: int | None = None
 
     ``start`` counts the ids of all documents before; ``ids`` are little-endian
     unsigned 32-bit integers. With ``first_doc`` or ``last_doc`` only chunks
-    whose index entry meets that range are decompressed.
+    that meet that range are decompressed.
     """
     index = spark.read.parquet(f"{path}/index")
     chunks = spark.read.parquet(f"{path}/chunks")
@@ -138,9 +138,9 @@ def read_token_file(spark: SparkSession, path: str, first_doc: int | None = None
     starts = index.groupBy("shard").agg(F.min("start").alias("_before"))
     ids = F.col("doc_ids")
     if first_doc is not None:
-        chunks = chunks.where(F.element_at(ids, -1) >= first_doc)
+        chunks = chunks.where(F.array_max(ids) >= first_doc)
     if last_doc is not None:
-        chunks = chunks.where(F.element_at(ids, 1) <= last_doc)
+        chunks = chunks.where(F.array_min(ids) <= last_doc)
     found = chunks.join(F.broadcast(starts), "shard").select(
         (F.col("_before") + F.col("shard_start")).alias("start"), "doc_ids", "lengths", "planes"
     )
