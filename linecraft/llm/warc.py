@@ -90,8 +90,8 @@ def derive(responses: DataFrame, created: str) -> DataFrame:
     )
 
 
-def write_warc(records: DataFrame, path: str) -> None:
-    """Write derived records as WARC 1.1 files in the folder ``path``."""
+def write_warc(records: DataFrame, path: str, compression: str = "gzip") -> None:
+    """Write derived records as WARC 1.1 files in the folder ``path``, compressed as web archives usually are."""
     headers = [
         ("WARC-Type", "type"), ("WARC-Record-ID", "record_id"), ("WARC-Date", "created"), ("WARC-Target-URI", "target_uri"),
         ("WARC-Refers-To", "refers_to"), ("WARC-Refers-To-Target-URI", "target_uri"), ("WARC-Refers-To-Date", "source_date"),
@@ -100,4 +100,4 @@ def write_warc(records: DataFrame, path: str) -> None:
     # Null values leave their header out.
     lines = [F.concat(F.lit(f"{name}: "), F.col(column).cast("string")) for name, column in headers]
     record = F.concat(F.concat_ws("\r\n", F.lit("WARC/1.1"), *lines), F.lit(RECORD_END), "block")
-    records.select(record.alias("value")).write.option("lineSep", RECORD_END).text(path)
+    records.select(record.alias("value")).write.option("lineSep", RECORD_END).text(path, compression=compression)

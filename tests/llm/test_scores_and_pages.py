@@ -1,5 +1,6 @@
 """Classifiers on held-out documents, page filters and web records, on small made-up rows."""
 
+import gzip
 import os
 import random
 
@@ -80,7 +81,7 @@ def test_web_records_are_linked_and_written(spark, tmp_path):
     assert len(rows) == 4 and rows[2, "conversion"].block == ""
     warc.write_warc(records.coalesce(1), f"file://{tmp_path}/warc")
     (part,) = [p for p in os.listdir(f"{tmp_path}/warc") if p.startswith("part-")]
-    content, found = open(f"{tmp_path}/warc/{part}", "rb").read(), 0
+    content, found = gzip.open(f"{tmp_path}/warc/{part}").read(), 0
     while content:
         head, _, rest = content.partition(b"\r\n\r\n")
         length = int(head.rpartition(b"Content-Length: ")[2])
