@@ -3,14 +3,16 @@
 Strategy: a side is broadcast only after it has been written once and its
 size measured within a byte limit. Otherwise both sides are shuffled on the
 key, and the keys that hold a large share of the large side are first found
-with a partial aggregate and salted, so each of them is joined by many tasks
-instead of one; their few partners on the other side are copied once per
-salt. Adaptive execution stays on and may still turn a small side into a
+with a partial aggregate and split into cells, so each of them is joined by many
+tasks instead of one, and no side is copied more than the sizes ask for. Adaptive execution stays on and may still turn a small side into a
 broadcast or split a skewed partition at run time.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,15 +35,19 @@ def measured_bytes(df: DataFrame) -> int:
     return int(row["n"]) * ROW_OVERHEAD_BYTES + int(row["bytes"] or 0)
 
 
-def materialize(df: DataFrame, name: str = "table") -> DataFrame:
+def materialize(df: DataFrame, name: str = "table", partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``df`` as Parquet under the shared checkpoint folder and read it back.
 
     This cuts the lineage in a single job: a result that is measured, sampled
     or read several times is computed once, and a lost executor re-reads the
-    written files instead of recomputing upstream stages.
+    written files instead of recomputing upstream stages. With ``partition_by``
+    a filter on those columns reads only the files of the values it keeps.
     """
     spark = df.sparkSession
     path = fresh_folder(spark, name)
+    if partition_by:
+        df.write.partitionBy(*partition_by).parquet(path)
+        return spark.read.schema(df.schema).parquet(path)
     df.write.parquet(path)
     return spark.read.parquet(path)
 
@@ -59,8 +65,8 @@ HOT_KEY_SAMPLE = 0.01
 HOT_KEY_MIN_SAMPLED = 20
 
 
-def hot_keys(df: DataFrame, key: str, share: float = HOT_KEY_SHARE, fraction: float = HOT_KEY_SAMPLE) -> list:
-    """Keys holding at least ``share`` of a seeded sample of ``df``'s rows.
+def hot_keys(df: DataFrame, key: str, share: float = HOT_KEY_SHARE, fraction: float = HOT_KEY_SAMPLE) -> dict:
+    """Keys holding at least ``share`` of a seeded sample of ``df``'s rows, with their estimated rows.
 
     Only the sample (``fraction`` of the rows, the same rows on a retried
     task) is grouped, so finding hot keys costs a scan but no large shuffle.
@@ -78,13 +84,51 @@ def hot_keys(df: DataFrame, key: str, share: float = HOT_KEY_SHARE, fraction: fl
     try:
         total = counts.agg(F.sum("_n")).first()[0]
         if not total:
-            return []
-        hot = counts.where(F.col("_n") >= F.lit(max(share * total, least))).select(key)
-        return [row[key] for row in hot.collect()]
+            return {}
+        hot = counts.where(F.col("_n") >= F.lit(max(share * total, least)))
+        return {row[key]: row["_n"] / fraction for row in hot.collect()}
     finally:
         counts.unpersist()
 
 
+def _by_key(key: str, values: dict) -> Column:
+    """The number given for a row's key, or 1."""
+    chosen = F.lit(1)
+    for value in sorted(set(values.values()) - {1}):
+        chosen = F.when(F.col(key).isin([k for k, v in values.items() if v == value]), value).otherwise(chosen)
+    return chosen
+
+
+def split_hot_rows(
+    small: DataFrame, large: DataFrame, key: str, hot: dict, cells: int, copy_large: bool = True
+) -> tuple[DataFrame, DataFrame]:
+    """Both sides with a ``_cell`` so that equal (key, cell) pairs are the pairs of equal keys.
+
+    The pairs of a hot key form a rectangle, small rows by large rows, which is
+    cut into at most ``cells`` cells of about square shape. A row belongs to one
+    strip by a hash of its columns and is copied once per cell of that strip. A
+    key that is hot on both sides is thus copied about sqrt(cells) times on
+    each; one with few small rows has only those copied. Without ``copy_large``
+    only small rows are copied.
+    """
+    partners = {}
+    if copy_large:
+        counts = small.where(F.col(key).isin(list(hot))).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+        partners = {row[key]: row["_n"] for row in counts.collect()}
+    small_strips = {k: min(cells, max(1, round(math.sqrt(cells * partners.get(k, 0) / n)))) for k, n in hot.items()}
+    large_strips = {k: max(1, cells // n) for k, n in small_strips.items()}
+    rows, columns = _by_key(key, small_strips), _by_key(key, large_strips)
+
+    def strip(side: DataFrame, strips: Column) -> Column:
+        return F.pmod(F.xxhash64(*[F.col(c) for c in side.columns]), strips)
+
+    in_row, in_column = strip(small, rows), strip(large, columns)
+    copies = F.explode(F.transform(F.sequence(F.lit(0), columns - 1), lambda i: in_row * columns + i))
+    if max(small_strips.values()) > 1:
+        in_column = F.explode(F.transform(F.sequence(F.lit(0), rows - 1), lambda i: i * columns + in_column))
+    return small.withColumn("_cell", copies), large.withColumn("_cell", in_column)
+
+
 def skew_join(
     small: DataFrame,
     large: DataFrame,
@@ -96,25 +140,19 @@ def skew_join(
 ) -> DataFrame:
     """Equi-join (``inner``, or ``left`` keeping all of ``large``) that splits hot keys.
 
-    Rows of ``large`` whose key is hot (see :func:`hot_keys`) get a salt
-    from a hash of the whole row, so one hot key spreads over
-    ``salt_buckets`` shuffle partitions (the shuffle partition count by
-    default); their partners in ``small`` are copied once per salt. Other keys
-    keep salt 0 and join as usual, in the same single shuffled join.
+    The pairs of each key that is hot in ``large`` (see :func:`hot_keys`) are
+    spread over up to ``salt_buckets`` shuffle partitions (the shuffle partition
+    count by default) by :func:`split_hot_rows`. Other keys join as usual, in
+    the same single shuffled join.
     """
     hot = hot_keys(large, key, share, fraction)
     if not hot:
         return large.join(small, key, how) if how == "left" else small.join(large, key, how)
-    buckets = salt_buckets or int(large.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    row_hash = F.xxhash64(*[F.col(c) for c in large.columns])
-    salted = large.withColumn(
-        "_salt", F.when(F.col(key).isin(hot), F.pmod(row_hash, F.lit(buckets))).otherwise(F.lit(0).cast("bigint"))
-    )
-    salts = F.when(F.col(key).isin(hot), F.sequence(F.lit(0).cast("bigint"), F.lit(buckets - 1).cast("bigint")))
-    copies = small.withColumn("_salt", F.explode(F.coalesce(salts, F.array(F.lit(0).cast("bigint")))))
+    cells = salt_buckets or int(large.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lhs, rhs = split_hot_rows(small, large, key, hot, cells, copy_large=how == "inner")
     if how == "left":
-        return salted.join(copies, [key, "_salt"], "left").drop("_salt")
-    return copies.join(salted, [key, "_salt"], how).drop("_salt")
+        return rhs.join(lhs, [key, "_cell"], "left").drop("_cell")
+    return lhs.join(rhs, [key, "_cell"], how).drop("_cell")
 
 
 def join_pairs(
@@ -146,9 +184,13 @@ def join_pairs(
 
 
 def join_tagged(df: DataFrame, key: str = "key", tag: str = "tag", line: str = "line") -> DataFrame:
-    """Join tag-1 rows with tag-2 rows of one mixed input: ``(key, left_line, right_line)``."""
-    left = df.where(F.col(tag) == LEFT_TAG)
-    right = df.where(F.col(tag) == RIGHT_TAG)
+    """Join tag-1 rows with tag-2 rows of one mixed input: ``(key, left_line, right_line)``.
+
+    The input is read once and written by tag; each side reads its own files.
+    """
+    sides = materialize(df.select(key, tag, line), "tagged-lines", [tag])
+    left = sides.where(F.col(tag) == LEFT_TAG)
+    right = sides.where(F.col(tag) == RIGHT_TAG)
     return join_pairs(left, right, key, {"left_line": line}, {"right_line": line})
 
 

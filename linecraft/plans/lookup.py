@@ -144,17 +144,23 @@ def lookup_join_lenient(
 
     Quarantined: empty or only-comma record lines (reason ``'empty'``) and
     enriched records with fewer than three fields (``'short'``), as Parquet
-    rows ``(line_id, line, reason)``.
+    rows ``(line_id, line, reason)``. The records are read and joined once;
+    both outputs are written from that result.
     """
     output = output or fresh_folder(spark, "lenient-lookup")
     quarantine = quarantine or fresh_folder(spark, "lenient-lookup-quarantine")
     records = _records(spark, tables_dir, "line_id")
     names = current_names(roster_entries(_roster(spark, tables_dir)))
-    empty = probe(records, "keep").where(F.col("key").isNull()).select("line_id", "line", F.lit("empty").alias("reason"))
-    rows = enriched(records, names, on_error="keep")
-    short = rows.where(F.col("f2").isNull()).select("line_id", "line", F.lit("short").alias("reason"))
-    empty.unionByName(short).write.mode("overwrite").parquet(quarantine)
-    write_enriched(rows.where(F.col("f2").isNotNull()), output, _inputs(tables_dir))
+    joined = enrich(probe(records, "keep"), usable_names(names), how="left")
+    reason = F.when(F.col("key").isNull(), "empty").when(F.size("_f") < 3, "short")
+    rows = materialize(
+        joined.where(F.col("key").isNull() | F.col("name").isNotNull()).select(
+            "line_id", "line", "key", "name", field("_f", 1).alias("f1"), field("_f", 2).alias("f2"), reason.alias("reason")
+        ),
+        "judged-records",
+    )
+    rows.where(F.col("reason").isNotNull()).select("line_id", "line", "reason").write.mode("overwrite").parquet(quarantine)
+    write_enriched(rows.where(F.col("reason").isNull()), output, _inputs(tables_dir))
     return read_enriched(spark, output)
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linecraft.functions import field, parse_long, positional_fields
-from linecraft.operators import checked_sum, descending, last_per_key, require_fields, with_band, with_long_key
+from linecraft.operators import checked_sum, descending, last_per_key, materialize, require_fields, with_band, with_long_key
 from linecraft.session import fresh_folder
 from linecraft.sinks import write_banded_lines, write_sorted_lines
 from linecraft.sources import SCORES, file_order, read_numbered_lines, read_table, table_path
@@ -128,11 +128,11 @@ def global_sort_lenient(
 
     Two-field lines whose score is not a 64-bit integer are written with their
     ``line_id`` as Parquet to ``quarantine``; the rest are sorted and written
-    as in the strict sort.
+    as in the strict sort. The score table is read and parsed once.
     """
     output = output or fresh_folder(spark, "lenient-sort")
     quarantine = quarantine or fresh_folder(spark, "lenient-sort-quarantine")
-    checked = valid_scores(score_lines(spark, tables_dir, "line_id"), on_error="keep")
+    checked = materialize(valid_scores(score_lines(spark, tables_dir, "line_id"), on_error="keep"), "parsed-scores")
     checked.where(F.col("sort_key").isNull()).select("line_id", "line").write.mode("overwrite").parquet(quarantine)
     kept = checked.where(F.col("sort_key").isNotNull())
     write_sorted_lines(kept, output, descending(), line="line", files=None, inputs=_inputs(tables_dir))

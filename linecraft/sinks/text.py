@@ -11,14 +11,20 @@ from __future__ import annotations
 
 import os
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from linecraft.session import fresh_folder
+
 # Spark names output files part-NNNNN by task number; beyond this many the
 # names no longer sort in task order.
 MAX_ORDERED_FILES = 99_999
 
+# Most ranges that a single output file is sorted in; each is sorted by its own task.
+SINGLE_FILE_RANGES = 200
+
 #: File that marks a folder as output of this library.
 MARKER = "_linecraft_output"
 
@@ -98,6 +104,21 @@ def write_key_values(
     write_lines(df, path, line, inputs)
 
 
+def _appended(ordered: DataFrame) -> DataFrame:
+    """The ``value`` column of a range-sorted table in one partition, in the same order.
+
+    The sorted ranges are written by their own tasks. One task then reads
+    them one after another, so it neither sorts nor holds the rows.
+    """
+    spark = ordered.sparkSession
+    path = fresh_folder(spark, "sorted-ranges")
+    ordered.select("value").write.parquet(path)
+    found, system = _located(path)
+    names = sorted(s.getPath().getName() for s in system.listStatus(found))
+    ranges = [spark.read.schema("value string").parquet(f"{path}/{name}") for name in names if name.startswith("part-")]
+    return reduce(DataFrame.unionAll, ranges).coalesce(1)
+
+
 def write_sorted_lines(
     df: DataFrame,
     path: str,
@@ -108,18 +129,18 @@ def write_sorted_lines(
 ) -> None:
     """Replace ``path`` with lines in one total order.
 
-    ``files=1`` writes a single file; that file is produced by one task, so
-    it is meant for outputs a single reader consumes. Otherwise the rows are
-    range-partitioned on the sort order (boundaries sampled from the data)
-    and each task writes one contiguous range, so the files in name order form
-    the total order and the sort runs in parallel. Ties in the sort columns
-    spread over tasks as long as the order ends with a distinguishing column.
+    The rows are range-partitioned on the sort order (boundaries sampled from
+    the data) and each task writes one contiguous range, so the files in name
+    order form the total order and the sort runs in parallel. Ties in the sort
+    columns spread over tasks as long as the order ends with a distinguishing
+    column. ``files=1`` appends the sorted ranges to a single file.
     """
     check_no_overlap(path, inputs)
     col = F.col(line) if isinstance(line, str) else line
     keyed = df.withColumn("value", col)
     if files == 1:
-        ordered = keyed.repartition(1).sortWithinPartitions(*order)
+        ranges = min(SINGLE_FILE_RANGES, _ordered_partitions(keyed, None))
+        ordered = _appended(keyed.repartitionByRange(ranges, *order).sortWithinPartitions(*order))
     elif files:
         ordered = keyed.repartitionByRange(_ordered_partitions(keyed, files), *order).sortWithinPartitions(*order)
     else:

@@ -5,8 +5,8 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from linecraft.operators import join_pairs
-from linecraft.operators.joins import enrich, hot_keys, skew_join
+from linecraft.operators import join_pairs, join_tagged
+from linecraft.operators.joins import enrich, hot_keys, skew_join, split_hot_rows
 
 
 @pytest.fixture(scope="module")
@@ -34,9 +34,9 @@ def test_salted_plan_has_one_join(sides):
 
 def test_hot_keys_found(sides):
     _, right = sides
-    assert hot_keys(right, "key", 0.5, fraction=1.0) == ["hot"]
+    assert hot_keys(right, "key", 0.5, fraction=1.0) == {"hot": 400}
     assert set(hot_keys(right, "key", 0.001, fraction=1.0)) == {"hot", "1", "01", "", "9"}
-    assert hot_keys(right, "key", 0.5, fraction=0.2) == ["hot"]
+    assert list(hot_keys(right, "key", 0.5, fraction=0.2)) == ["hot"]
 
 
 def test_pairs_equal_plain_join(sides):
@@ -100,3 +100,30 @@ def test_hot_key_is_joined_by_several_tasks(spark):
             spark.conf.set(key, value)
     assert plain == 1
     assert tasks >= 8
+
+
+def test_key_hot_on_both_sides_is_copied_a_bounded_number_of_times(spark):
+    # Made-up sides that share one hot key.
+    small = spark.range(900).select(F.lit("hot").alias("key"), F.col("id").alias("left_id"))
+    large = spark.range(1000).select(F.lit("hot").alias("key"), F.col("id").alias("right_id"))
+    lhs, rhs = split_hot_rows(small, large, "key", {"hot": 1000}, cells=100)
+    # Copying one side to every cell would make 900 * 100 rows.
+    assert lhs.count() + rhs.count() <= 22 * 1000
+    pairs = skew_join(small, large, "key", share=0.1, salt_buckets=100, fraction=1.0)
+    assert pairs.count() == 900 * 1000 == pairs.distinct().count()
+
+
+def test_mixed_input_is_read_once(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    # Made-up lines: tag 1 is the left side.
+    lines = spark.createDataFrame([("1", 1, "1,Ann"), ("1", 2, "1,art,5"), ("2", 2, "2,art,5")], "key string, tag int, line string")
+    pairs = join_tagged(lines.mapInArrow(count, lines.schema))
+    assert [tuple(r) for r in pairs.collect()] == [("1", "1,Ann", "1,art,5")]
+    assert reads.value == 3
+    assert join_tagged(lines.where("false")).count() == 0

@@ -8,9 +8,10 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from linecraft.cli import main
-from linecraft.sinks import write_key_values
+from linecraft.sinks import write_key_values, write_sorted_lines
 from linecraft.sinks.text import MAX_ORDERED_FILES, _ordered_partitions
 from linecraft.sources import read_key_values, read_lines
 
@@ -81,6 +82,16 @@ def test_global_sort_fixture(spark, workdir):
     assert len([n for n in os.listdir(f"{workdir}/out") if n.startswith("part-")]) == 1
 
 
+def test_single_file_appends_ranges_that_were_sorted_apart(spark, workdir):
+    lines = spark.range(20_000).select(F.concat(F.lit("x\r,"), F.xxhash64("id").cast("string")).alias("line"), F.xxhash64("id").alias("k"))
+    write_sorted_lines(lines, f"{workdir}/out", [F.col("k").desc()], files=1)
+    (name,) = [n for n in os.listdir(f"{workdir}/out") if n.startswith("part-")]
+    with open(f"{workdir}/out/{name}", encoding="utf-8", newline="\n") as handle:
+        keys = [int(line.removeprefix("x\r,")) for line in handle]
+    assert len(keys) == 20_000
+    assert keys == sorted(keys, reverse=True)
+
+
 def test_parallel_sort_files_form_one_order(spark, workdir):
     write_file(f"{workdir}/in", "scores.csv", SCORES)
     assert run(spark, "global-sort", "--files", "3", f"{workdir}/in", f"{workdir}/out") == 0
