@@ -3,13 +3,17 @@
 Each response gives a ``conversion`` record with the page's text and a
 ``metadata`` record with its title, link count, HTTP headers and digest. Both
 name the response in ``WARC-Refers-To``, and the metadata names the conversion.
-Records are built with Spark functions only and written as ordinary WARC files.
+Records are written as ordinary WARC files.
 """
 
 from __future__ import annotations
 
+import html as markup
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 #: What closes a record in a WARC file.
 RECORD_END = "\r\n\r\n"
@@ -33,14 +37,18 @@ def responses(pages: DataFrame) -> DataFrame:
     )
 
 
+@F.arrow_udf(StringType())
+def decoded(texts: pa.Array) -> pa.Array:
+    """Texts with all character references replaced in one pass; no-break spaces become plain ones."""
+    return pa.array([t and markup.unescape(t).replace("\xa0", " ") for t in texts.to_pylist()], pa.string())
+
+
 def html_text(html: Column) -> Column:
     """Readable text of a page: no scripts, styles, comments or tags; a line for each block."""
     text = F.regexp_replace(html, "(?is)<(script|style|head)\\b.*?</\\1\\s*>|<!--.*?-->", " ")
     text = F.regexp_replace(text, "(?i)\\s*<(?:/?(?:p|div|h[1-6]|li|tr|ul|ol|table|section|article|nav|body|html)|br)\\b[^>]*>\\s*", "\n")
     text = F.regexp_replace(text, "<[^>]*>", "")
-    for name, character in (("&nbsp;", " "), ("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#39;", "'"), ("&amp;", "&")):
-        text = F.replace(text, F.lit(name), F.lit(character))
-    return F.trim(F.regexp_replace(text, "\\s*\n\\s*", "\n"), F.lit(" \n"))
+    return F.trim(F.regexp_replace(decoded(text), "\\s*\n\\s*", "\n"), F.lit(" \n"))
 
 
 def _digest(block: Column) -> Column:
@@ -64,7 +72,7 @@ def derive(responses: DataFrame, created: str) -> DataFrame:
         F.col("date").alias("source_date"),
         "http_headers",
         _digest(body).alias("source_digest"),
-        F.trim(F.regexp_replace(F.regexp_extract(body, "(?is)<title\\b[^>]*>(.*?)</title", 1), "\\s+", " ")).alias("title"),
+        F.trim(F.regexp_replace(decoded(F.regexp_extract(body, "(?is)<title\\b[^>]*>(.*?)</title", 1)), "\\s+", " ")).alias("title"),
         F.regexp_count(body, F.lit("(?i)<a\\s[^>]*href")).alias("links"),
         html_text(body).alias("text"),
         record_id(F.col("record_id"), F.lit("conversion")).alias("conversion_id"),

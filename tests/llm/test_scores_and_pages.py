@@ -90,6 +90,14 @@ def test_web_records_are_linked_and_written(spark, tmp_path):
     assert found == 4
 
 
+def test_character_references_are_decoded_once(spark):
+    page = "<title>Caf&eacute;&#10;&copy; &amp;lt;</title><body>&copy; &middot; &#233; &#xE9; &amp;copy; a&nbsp;b</body>"
+    pages = spark.createDataFrame([(1, "http://a.org/", page)], "page_id bigint, url string, html string")
+    blocks = {r.type: r.block for r in warc.derive(warc.responses(pages), "2026-01-31T00:00:00Z").collect()}
+    assert blocks["conversion"].endswith("© · é é &copy; a b")
+    assert blocks["metadata"].startswith("title: Café © &lt;\r\n")
+
+
 def test_pipeline_keeps_columns_and_packs(spark, odd):
     docs = spark.read.parquet(os.path.join(odd, "documents.parquet")).withColumn("toxicity", F.lit("own"))
     for _, stage in corpus_pipeline.STAGES[:-1]:
