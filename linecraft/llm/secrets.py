@@ -54,9 +54,13 @@ def _table(pattern: str) -> np.ndarray:
 _HEX_BYTE, _STRING_BYTE, _DIGIT = _table("[0-9a-f]"), _table("[A-Za-z0-9+/_=-]"), _table("[0-9]")
 
 
-def _longest_runs(inside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    edges = np.diff(np.concatenate([[0], inside.astype(np.int8), [0]]))
-    return np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
+def _longest_runs(inside: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end of each longest run of true bytes; a run ends where its text ends."""
+    before, after = np.zeros_like(inside), np.zeros_like(inside)
+    before[1:], after[:-1] = inside[:-1], inside[1:]
+    cuts = bounds[(bounds > 0) & (bounds < len(inside))]
+    before[cuts] = after[cuts - 1] = False
+    return np.flatnonzero(inside & ~before), np.flatnonzero(inside & ~after) + 1
 
 
 def novelty(text: str, start: int, end: int) -> float:
@@ -95,13 +99,10 @@ def secrets_in(texts: pa.Array) -> Iterator[list[tuple[str, int, int]]]:
         digits = np.append(0, np.cumsum(_DIGIT[content]))
         flags = []
         for table, least, numbers in ((_HEX_BYTE, 24, 0), (_STRING_BYTE, 16, 2)):
-            start, end = _longest_runs(table[content])
+            start, end = _longest_runs(table[content], bounds)
             start = start[(end - start >= least) & (digits[end] - digits[start] >= numbers)]
-            # A run may go on from one text into the next, so the text before is looked at too.
-            text = np.searchsorted(bounds, start, "right") - 1
-            has = np.zeros(b - a + 1, bool)
-            has[text] = True
-            has[np.minimum(text + 1, b - a)] = True
+            has = np.zeros(b - a, bool)
+            has[np.searchsorted(bounds, start, "right") - 1] = True
             flags.append(has)
         for i, text in enumerate(part.to_pylist()):
             yield find_secrets(text or "", bool(flags[0][i]), bool(flags[1][i]))
