@@ -9,6 +9,7 @@ name, so it is reported as well.
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator
 
@@ -23,8 +24,10 @@ from linecraft.llm.hashing import blocks, slices, text_bytes
 #: Kinds of spans; the first three are matched by pattern.
 KINDS = ["assign", "access", "hex", "novel"]
 
-#: Marginal bytes per character from which a string counts as incompressible.
+#: Marginal bytes per character from which a string counts as incompressible, unless its alphabet allows less.
 NOVELTY = 0.8
+#: Length from which zstandard codes single characters by their frequency, so that a small alphabet costs less.
+CODED = 64
 #: Characters on each side that prime the compressor, and those before a string in which a sensitive word must stand.
 AROUND, BEFORE = 512, 48
 
@@ -35,6 +38,8 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 _STRING = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
 _SENSITIVE = re.compile(r"(?i:key|secret|token|passw|pwd|auth|credential|private|bearer|signature|session)[^\n]*\Z", re.ASCII)
+# What follows the first line of a private key, up to its last line or the end of the text.
+_KEY_BLOCK = re.compile(r"-----BEGIN [A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?-----(.*?)(-----END|\Z)", re.DOTALL)
 
 # Words and values that configuration files and code often hold.
 _IDENTIFIERS = (
@@ -71,6 +76,18 @@ def novelty(text: str, start: int, end: int) -> float:
     return (len(press.compress(text[start:end].encode())) - len(press.compress(b""))) / (end - start)
 
 
+def least_novelty(string: str) -> float:
+    """Bytes per character that a random string of the same length and alphabet costs at least."""
+    if len(string) < CODED:
+        return NOVELTY
+    if re.fullmatch("[0-9a-f]+|[0-9A-F]+", string):
+        return 0.5
+    size = sum(n for n, kind in ((10, "[0-9]"), (26, "[a-z]"), (26, "[A-Z]"), (2, "[+/_-]")) if re.search(kind, string))
+    # Base32 has six digits only.
+    size = 32 if re.fullmatch("[2-7A-Z]+=*|[2-7a-z]+=*", string) else size
+    return min(NOVELTY, math.log2(size) / 8)
+
+
 def find_secrets(text: str, long_hex: bool = True, long_strings: bool = True) -> list[tuple[str, int, int]]:
     """``(kind, start, end)`` in characters, by start and kind. The flags say whether such runs may occur."""
     found = []
@@ -82,11 +99,20 @@ def find_secrets(text: str, long_hex: bool = True, long_strings: bool = True) ->
         found += [("hex", *m.span()) for m in _HEX.finditer(text)]
     if long_strings:
         taken = [(a, b) for _, a, b in found]
+        keys = [(*m.span(1), bool(m[2])) for m in _KEY_BLOCK.finditer(text)] if "PRIVATE KEY" in text else []
         for m in _STRING.finditer(text):
             start, end = m.span()
             if min(sum(map(str.isdigit, m[0])), sum(map(str.isalpha, m[0]))) < 2 or any(a < end and start < b for a, b in taken):
                 continue
-            if _SENSITIVE.search(text[max(0, start - BEFORE) : start]) and novelty(text, start, end) >= NOVELTY:
+            key = next((k for k in keys if k[0] < end and start < k[1]), None)
+            if not key and not _SENSITIVE.search(text[max(0, start - BEFORE) : start]):
+                continue
+            if novelty(text, start, end) >= least_novelty(m[0]):
+                if key and key[2]:
+                    # A complete key is one span, with its short last line.
+                    body = text[key[0] : key[1]]
+                    start, end = key[1] - len(body.lstrip()), key[0] + len(body.rstrip())
+                    taken.append((start, end))
                 found.append(("novel", start, end))
     return sorted(found, key=lambda x: (x[1], KINDS.index(x[0]), x[2]))
 
