@@ -36,7 +36,7 @@ def _state(edges: DataFrame) -> tuple:
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """``(node, component)`` for every node of ``edges`` (``a``, ``b``, both bigint).
+    """``(node, component)`` for every node of ``edges`` (``a``, ``b``, both bigint or both string).
 
     ``component`` is the smallest node that can be reached. Loops, repeated
     edges and edges with a null end add nothing; a node whose only edge is a

@@ -2,19 +2,23 @@
 
 Pages are aliases when they name the same address (by their own URL, a
 canonical link, an immediate refresh or a known redirect), directly or through
-other pages. A page that no rule fits takes the decision of its aliases: an
+other addresses, whether pages are stored for those or not. A page that no rule fits takes the decision of its aliases: an
 allow rule on any of them wins over block rules.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from html import unescape
+from urllib.parse import urljoin
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from linecraft.llm.components import connected_components
-from linecraft.operators.joins import materialize
+from linecraft.operators.joins import materialize, skew_join
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -41,13 +45,29 @@ def address(url: Column) -> Column:
     return F.when(name != "", F.concat(name, place, F.lit("?"), F.regexp_replace(query, "^&", "")))
 
 
-def link_target(html: Column) -> Column:
-    """The canonical link of a page, else the target of its refresh; null if it has neither."""
+def _join(url: str | None, base: str | None, target: str | None) -> str | None:
+    if not target:
+        return None
+    try:
+        return urljoin(urljoin(url or "", unescape(base or "")), unescape(target))
+    except ValueError:  # not a URL, such as http://[
+        return None
+
+
+@F.arrow_udf(StringType())
+def resolved(url: pa.Array, base: pa.Array, target: pa.Array) -> pa.Array:
+    """Absolute form of each link target on a page with that URL and base link."""
+    return pa.array(map(_join, url.to_pylist(), base.to_pylist(), target.to_pylist()), pa.string())
+
+
+def link_target(url: Column, html: Column) -> Column:
+    """The canonical link of a page, else the target of its refresh, as absolute URL; null if it has neither."""
     tag = F.regexp_extract(html, "(?i)<link\\b[^>]*\\brel=[\"']?canonical\\b[^>]*>", 0)
     canonical = F.regexp_extract(tag, "(?i)\\bhref=[\"']?([^\"'\\s>]+)", 1)
     refresh = F.regexp_extract(html, "(?i)<meta\\b[^>]*http-equiv=[\"']?refresh[^>]*url=[\"']?([^\"'\\s>]+)", 1)
-    found = F.when(html.contains("canonical"), canonical).when(html.contains("refresh"), refresh)
-    return F.when(found.contains("://"), found)
+    base = F.regexp_extract(html, "(?i)<base\\b[^>]*\\bhref=[\"']?([^\"'\\s>]+)", 1)
+    linked = html.contains("canonical") | html.contains("refresh")
+    return resolved(url, F.when(linked, base), F.when(linked, F.coalesce(F.nullif(canonical, F.lit("")), refresh)))
 
 
 def matching_rule(url_host: Column, url_path: Column, rules: Sequence[tuple[str, str, str]]) -> Column:
@@ -71,32 +91,29 @@ def judge_pages(pages: DataFrame, rules: Sequence[tuple[str, str, str]], redirec
     host and path and no aliases; rows without a ``page_id`` have none either.
     """
     own = address(F.col("url"))
+    named = F.when(F.col("page_id").isNotNull(), F.coalesce("address", "target"))
     judged = materialize(
         pages.select(
             F.col("page_id").cast("bigint").alias("page_id"),
             host(F.col("url")).alias("host"),
             path(F.col("url")).alias("path"),
             own.alias("address"),
-            address(link_target(F.col("html"))).alias("target"),
-        ).withColumn("match", matching_rule(F.col("host"), F.col("path"), rules)),
+            address(link_target(F.col("url"), F.col("html"))).alias("target"),
+        ).withColumn("match", matching_rule(F.col("host"), F.col("path"), rules)).withColumn("node", named),
         "judged-pages",
     )
-    named = judged.where("page_id IS NOT NULL")
-    names = named.select("page_id", F.explode(F.array("address", "target")).alias("address")).where("address IS NOT NULL")
+    # Nodes are addresses, so a chain of redirects holds without stored pages between its ends.
+    links = judged.where("page_id IS NOT NULL").select(F.col("address").alias("a"), F.col("target").alias("b"))
     if redirects is not None:
-        known = redirects.select(own.alias("address"), address(F.col("target")).alias("target")).where("target IS NOT NULL")
-        names = names.unionByName(names.join(known, "address").select("page_id", F.col("target").alias("address")))
-    names = names.distinct()
-    shared = names.groupBy("address").agg(F.min("page_id").alias("first"), F.count("*").alias("n")).where("n > 1")
-    groups = connected_components(names.join(shared, "address").select(F.col("page_id").alias("a"), F.col("first").alias("b")))
-    decided = (
-        named.where("match IS NOT NULL")
-        .join(groups.withColumnRenamed("node", "page_id"), "page_id")
-        .groupBy("component")
-        # Of the two words, the smaller one is "allow".
-        .agg(F.min("match.verdict").alias("inherited"))
-    )
-    inherited = groups.join(decided, "component").select(F.col("node").alias("page_id"), "inherited")
-    return judged.join(inherited, "page_id", "left").select(
+        links = links.unionByName(redirects.select(own.alias("a"), address(F.col("target")).alias("b")))
+    groups = connected_components(links)
+    # Of the two words, the smaller one is "allow".
+    found = judged.where("match IS NOT NULL AND node IS NOT NULL").groupBy("node").agg(F.min("match.verdict").alias("verdict"))
+    found = materialize(found.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node")), "judged-addresses")
+    decided = found.groupBy("component").agg(F.min("verdict").alias("inherited"))
+    alone = found.where("component = node").select("node", "component")
+    members = groups.unionByName(alone).distinct()
+    inherited = skew_join(decided, members, "component").select("node", "inherited")
+    return skew_join(inherited, judged, "node", how="left").select(
         "page_id", "host", "path", "match.rule", F.coalesce("match.verdict", "inherited", F.lit("allow")).alias("verdict")
     )

@@ -71,6 +71,19 @@ def test_aliases_inherit_verdicts_and_allow_wins(spark):
     assert got[7] == ("", "", None, "allow") == got[8] and got[None][3] == "block"
 
 
+def test_redirects_without_stored_pages_and_relative_links(spark):
+    pages = spark.createDataFrame(
+        [(1, "http://a.info/", None), (2, "http://bad.net/b", None), (3, "http://bad.net.info/x/y", '<link rel="canonical" href="../z?a=1&amp;b=2">'),
+         (4, "http://c.info/", '<meta http-equiv="refresh" content="0; url=//bad.net/c">canonical'), (5, "http://bad.net/c", None), (6, "http://d.info/", None),
+         (7, "http://e.info/", '<base href="http://bad.net/"><link rel="canonical" href="c">'), (8, "http://f.info/", '<link rel="canonical" href="http://[">')],
+        "page_id bigint, url string, html string")
+    hops = [("http://a.info/", "http://x.info/1"), ("http://x.info/1", "http://x.info/2"), ("http://x.info/2", "http://bad.net/b"),
+            ("http://bad.net.info/z?a=1&b=2", "http://bad.net/b"), ("http://d.info/", None)]
+    redirects = spark.createDataFrame(hops, "url string, target string")
+    got = {r.page_id: r.verdict for r in url_filter.judge_pages(pages, [("block", "bad.net", "/")], redirects).collect()}
+    assert got == dict.fromkeys((1, 2, 3, 4, 5, 7), "block") | {6: "allow", 8: "allow"}
+
+
 def test_web_records_are_linked_and_written(spark, tmp_path):
     page = "<html><head><title>T &amp; x</title></head><body><script>a<b</script><p>One <b>two</b><p>é &lt;3</body></html>"
     pages = spark.createDataFrame([(1, "http://a.org/", page), (2, None, None)], "page_id bigint, url string, html string")
