@@ -31,8 +31,8 @@ from linecraft.llm.near_duplicates import shingle_sets, smallest_hashes
 SAMPLE_ROWS = 8_000
 #: Terms in a lexicon, at most; the ones with the strongest evidence stay.
 MAX_TERMS = 1_000
-#: Shortest learned word beginning, and shortest whole word in which one edit is tolerated.
-SHORTEST_STEM, SHORTEST_FUZZY = 4, 6
+#: Shortest learned word beginning, and shortest word or beginning in which one edit is tolerated.
+SHORTEST_STEM, SHORTEST_FUZZY = 4, 5
 #: Evidence that a term needs: chance gives as much to one term in e to this power.
 LEAST_EVIDENCE = 12
 #: Characters on each side of a hit that make its context.
@@ -41,29 +41,41 @@ CONTEXT = 60
 #: Ends a term that must be a whole word; a term without it matches any word that begins with it.
 END = "\n"
 
-_QUOTES = "\"“”„«»‹›‘"
+# Marks that open a quotation, and those that close it.
+_QUOTES = {'"': '"', "“": "”", "„": "“”", "«": "»", "»": "«", "‹": "›", "›": "‹", "‘": "’"}
+_QUOTE_OR_END = re.compile("[\"“”„«»‹›‘’\n]")
 _FEATURES = ["plain", "misspelt", "quoted", "clustered"]
 #: Weights before any evidence: a quoted term says less than one that isn't.
 _PRIOR = np.array([-3.0, 3.0, 2.0, 0.5, 1.0])
 _DEAD, _EXACT, _EDITED = 0, 1, 2
+# Among the spots of a state: a term was found with an edit, but one without may still follow.
+_FOUND = (-1, 1)
 
 
 def _word_table() -> np.ndarray:
     return np.fromiter((chr(i).isalnum() for i in range(0x10000)), bool, 0x10000)
 
 
+def _sign_table() -> np.ndarray:
+    return np.fromiter((not (chr(i).isalnum() or chr(i).isspace()) for i in range(0x10000)), bool, 0x10000)
+
+
 @dataclass
 class Lexicon:
-    """A table of states that accepts lexicon terms with up to one edit."""
+    """A table of states that accepts lexicon terms with up to one edit.
+
+    ``harmless`` are words that are an edit away from a term but mean something else.
+    """
 
     terms: list[str]
     weights: np.ndarray = field(default_factory=lambda: _PRIOR.copy())
+    harmless: frozenset[str] = frozenset()
 
     def __post_init__(self) -> None:
         letters = sorted({c for t in self.terms for c in t} - {END})
         self.classes = np.full(0x10000, len(letters) + 1, np.int32)
         self.classes[[ord(c) for c in letters if ord(c) < 0x10000]] = [i + 1 for i, c in enumerate(letters) if ord(c) < 0x10000]
-        self.is_word = _word_table()
+        self.is_word, self.is_sign = _word_table(), _sign_table()
         self.classes[~self.is_word] = 0
         trie: list[dict[str, int]] = [{}]
         final, fuzzy = set(), set()
@@ -74,7 +86,7 @@ class Lexicon:
                 if path[-1] == len(trie):
                     trie.append({})
             final.add(path[-1])
-            if term.endswith(END) and len(term) > SHORTEST_FUZZY:
+            if len(term.rstrip(END)) >= SHORTEST_FUZZY:
                 fuzzy.update(path)
 
         def close(spots: set[tuple[int, int]]) -> frozenset:
@@ -84,7 +96,7 @@ class Lexicon:
 
         def step(spots: frozenset, c: str) -> frozenset | int:
             out = set()
-            for at, edits in spots:
+            for at, edits in spots - {_FOUND}:
                 nearby = trie[at]
                 if c in nearby:
                     out.add((nearby[c], edits))
@@ -92,10 +104,14 @@ class Lexicon:
                     out.update((n, 1) for x, n in nearby.items() if x != END and n in fuzzy)  # another character
                     if at in fuzzy:
                         out.add((at, 1))  # an added character
-            reached = {edits for at, edits in out if at in final}
-            if reached:
-                return _EDITED if min(reached) else _EXACT
-            return close(out) if out and c != END else _DEAD
+            if c != END:
+                out = close(out)
+            reached = {edits for at, edits in out if at in final and (not edits or at in fuzzy)}
+            if 0 in reached:
+                return _EXACT
+            if reached or _FOUND in spots:
+                return _EDITED if c == END or all(edits for _, edits in out) else frozenset(out | {_FOUND})
+            return frozenset(out) if out and c != END else _DEAD
 
         start = close({(0, 0)})
         known, rows, queue = {start: 3}, {}, [start]
@@ -113,20 +129,30 @@ class Lexicon:
         width = len(letters) + 2
         self.table = np.array([[_DEAD] * width, [_EXACT] * width, [_EDITED] * width, *(rows[i] for i in sorted(rows))], np.int32)
 
-    def hits(self, characters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Start of each word that matches, and whether it needed an edit."""
+    def hits(self, characters: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Start and end of each word that matches, and whether it needed an edit. A sign between letters can be part of a word."""
         inside = self.is_word[characters]
         start = np.flatnonzero(inside & ~np.append(False, inside[:-1]))
         classes = np.append(self.classes[characters], 0)
         at, state, word = start, np.full(len(start), 3, np.int32), np.arange(len(start))
-        found = np.zeros(len(start), np.int8)
+        found, end = np.zeros(len(start), np.int8), start.copy()
+        sign = np.append(self.is_sign[characters[:-1]] & inside[1:], [False, False])
         while len(at):
-            state = self.table[state, classes[at]]
+            before, state = state, self.table[state, classes[at]]
+            within = (state == _DEAD) & sign[at]
+            state[within] = self.table[before[within], -1]
             done = (state == _EXACT) | (state == _EDITED)
-            found[word[done]] = state[done]
+            found[word[done]], end[word[done]] = state[done], at[done]
             going = state > _EDITED
             at, state, word = at[going] + 1, state[going], word[going]
-        return start[found > 0], found[found > 0] == _EDITED
+        start, end, edited = start[found > 0], end[found > 0], found[found > 0] == _EDITED
+        outside = np.append(np.flatnonzero(~inside), len(inside))
+        return start, outside[np.searchsorted(outside, end)], edited
+
+    def misspelt(self, text: str) -> set[str]:
+        """Words of a text in lower case that match with an edit."""
+        start, end, edited = self.hits(_characters(text))
+        return {text[a:b] for a, b in zip(start[edited], end[edited])}
 
     def features(self, texts: pa.Array) -> np.ndarray:
         """Counts of hits per text, one column for each of plain, misspelt, quoted and clustered."""
@@ -137,14 +163,16 @@ class Lexicon:
         for a, b in blocks(texts):
             part = texts[a:b]
             joined = "\n".join(part.to_pylist())
-            characters = np.minimum(np.frombuffer(joined.encode("utf-32-le"), np.uint32), 0xFFFF)
+            characters = _characters(joined)
             ends = np.cumsum(pc.utf8_length(part).to_numpy(zero_copy_only=False) + 1)
-            start, edited = self.hits(characters)
+            start, end, edited = self.hits(characters)
+            kept = np.fromiter((not e or joined[i:j] not in self.harmless for i, j, e in zip(start, end, edited)), bool, len(start))
+            start, edited = start[kept], edited[kept]
             text = np.searchsorted(ends, start, "right")
             before = np.append(-CONTEXT - 1, start[:-1])
             near = (start - before <= CONTEXT) & (text == np.append(-1, text[:-1]))
             near |= np.append(near[1:], False)
-            quoted = np.fromiter((_in_quotes(joined, int(s)) for s in start), bool, len(start))
+            quoted = _in_quotes(joined, start)
             for column, chosen in enumerate((~edited & ~quoted, edited & ~quoted, quoted, near & ~quoted)):
                 out[a:b, column] += np.bincount(text[chosen], minlength=b - a)
         return out
@@ -154,11 +182,26 @@ class Lexicon:
         return _logistic(np.log1p(self.features(texts)), self.weights)
 
 
-def _in_quotes(text: str, at: int) -> bool:
-    """Whether an opening mark before and a closing mark after stand in the same line and context."""
-    before = text[max(0, at - CONTEXT) : at].rpartition("\n")[2]
-    after = text[at : at + CONTEXT].partition("\n")[0]
-    return sum(before.count(q) for q in _QUOTES) % 2 == 1 and any(q in after for q in _QUOTES)
+def _characters(text: str) -> np.ndarray:
+    return np.minimum(np.frombuffer(text.encode("utf-32-le"), np.uint32), 0xFFFF)
+
+
+def _in_quotes(text: str, places: np.ndarray) -> np.ndarray:
+    """Whether each place is in a quotation that opens and closes on its line."""
+    depth = np.zeros(len(text) + 1, np.int32)
+    opened: dict[str, int] = {}
+    for m in _QUOTE_OR_END.finditer(text) if len(places) else ():
+        mark, at = m[0], m.start()
+        after_letter, before_letter = text[at - 1 : at].isalnum(), text[at + 1 : at + 2].isalnum()
+        opening = next((o for o in opened if mark in _QUOTES[o]), None)
+        if mark == "\n":
+            opened.clear()
+        elif opening and not (mark == "’" and after_letter and before_letter):  # not an apostrophe
+            depth[opened.pop(opening)] += 1
+            depth[at] -= 1
+        elif mark in _QUOTES and not (mark == '"' and after_letter):  # not a sign for inches
+            opened.setdefault(mark, at)
+    return np.cumsum(depth)[places] > 0
 
 
 def _logistic(features: np.ndarray, weights: np.ndarray) -> np.ndarray:
@@ -245,6 +288,23 @@ def _with_features(lexicon):
     return run
 
 
+def _misspelt(lexicon):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            words = [sorted(lexicon.value.misspelt(t)) for t in pc.utf8_lower(batch.column("text")).to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column("label"), pa.array(words, pa.list_(pa.string()))], ["label", "words"])
+
+    return run
+
+
+def harmless_words(sample: DataFrame, lexicon: Lexicon) -> dict[str, int]:
+    """Words an edit away from a term that aren't bound to toxic documents, with the number of other documents that hold them."""
+    shared = sample.sparkSession.sparkContext.broadcast(lexicon)
+    words = sample.select("label", "text").mapInArrow(_misspelt(shared), "label int, words array<string>")
+    counts = words.select("label", F.explode("words").alias("word")).groupBy("word").agg(F.sum("label").alias("toxic"), F.count("*").alias("total"))
+    return {r["word"]: r["total"] - r["toxic"] for r in counts.where("toxic < 0.9 * total").collect()}
+
+
 def fit(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> Lexicon:
     """Learn a lexicon and its weights from ``labels`` (``doc_id``, ``toxic`` 0 or 1).
 
@@ -254,9 +314,13 @@ def fit(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> Lexicon:
     sample = labelled_sample(docs, labels, "toxic", rows)
     lexicon = Lexicon(learn_terms(sample))
     if lexicon.terms:
+        harmless = harmless_words(sample, lexicon)
+        # A document must not vouch for its own words, or the weights would trust misspelt hits too much.
+        lexicon.harmless = frozenset(w for w, n in harmless.items() if n > 1)
         shared = sample.sparkSession.sparkContext.broadcast(lexicon)
         known = sample.select("label", "text").mapInArrow(_with_features(shared), "label int, counts array<double>").collect()
         lexicon.weights = _fit_weights(np.log1p([r["counts"] for r in known]), np.array([r["label"] for r in known]))
+        lexicon.harmless = frozenset(harmless)
     return lexicon
 
 

@@ -24,6 +24,18 @@ def test_lexicon_tolerates_one_edit_in_long_words():
     assert quoted < plain
 
 
+def test_lexicon_reads_signs_beginnings_and_long_quotations():
+    # Made-up lexicon: whole words of four and five letters, and a word beginning.
+    lexicon = toxicity.Lexicon(["idiot\n", "clown\n", "scum\n", "worthles"], harmless=frozenset(["crown"]))
+    texts = ["id!ot", "idi-ot", "idoit idit", "clowm", "crown", "wortheless", "worthlss", "worthlessness", "scun", "a,idiot,b", "id ot", "i!d!ot", "idiot"]
+    counts = lexicon.features(pa.array(texts))
+    assert counts[:, 1].tolist() == [1, 1, 1, 1, 0, 1, 1, 0, 0, 0, 0, 0, 0]
+    assert counts[:, 0].tolist() == [0, 0, 0, 0, 0, 0, 0, 1, 0, 1, 0, 0, 1]
+    far = "and so on " * 20
+    texts = [f'they wrote "{far} idiot {far}" here', f"“{far} don’t, ‘idiot’ {far}”", f'a 5" screen, idiot, "{far}"', f'"{far}\nidiot"', f'"{far}" idiot "{far}"']
+    assert lexicon.features(pa.array(texts))[:, 2].tolist() == [1, 1, 0, 0, 0]
+
+
 def test_held_out_labels(spark, sf001):
     labels = spark.read.parquet(os.path.join(sf001, "labels.parquet"))
     for job, label, least in ((queries.toxicity_scores, "toxic", 0.9), (queries.quality_scores, "quality", 0.95)):
