@@ -63,13 +63,18 @@ class Passages:
             kept = np.unique(_kept_hashes(found.codes, length)[first])
             self.lengths[length] = (kept, one[new], two[new], np.append(np.flatnonzero(new), len(item)), item)
 
-    def find(self, texts: pa.Array) -> Iterator[tuple[int, list[int], set[int]]]:
-        """Per text: its words, the word ranges that are hit (flat, in order) and the items found."""
+    def find(self, texts: pa.Array) -> Iterator[tuple[int, list[int], set[int], bool]]:
+        """Per text: its words, the word ranges that are hit (flat, in order), the items found and whether it leaks one.
+
+        A text leaks an item if it holds a full window of it, or if more than
+        half of its words are those of one shorter item.
+        """
         for a, b in blocks(texts):
             found = words(texts[a:b], _IS_WORD)
             bounds, total = found.bounds, len(found.codes)
             edges = np.zeros(total + 1, np.int64)
             items: dict[int, set[int]] = {}
+            leaks = np.zeros(b - a, bool)
             text_end = np.repeat(bounds[1:], np.diff(bounds))
             for length, (kept, one, two, at, item) in self.lengths.items():
                 hashes = _kept_hashes(found.codes, length)
@@ -89,6 +94,16 @@ class Passages:
                 np.add.at(edges, runs, 1)
                 np.add.at(edges, runs + length, -1)
                 text = np.searchsorted(bounds, runs, "right") - 1
+                if length == WINDOW:
+                    leaks[text] = True
+                else:
+                    order = np.lexsort([runs, place, text])
+                    near, where, what = runs[order], text[order], place[order]
+                    new = np.append(True, (where[1:] != where[:-1]) | (what[1:] != what[:-1]))
+                    # Words of each run that the next run of the same item doesn't cover.
+                    covers = np.where(np.append(new[1:], True), length, np.minimum(np.diff(near, append=0), length))
+                    covered, where = np.add.reduceat(covers, np.flatnonzero(new)), where[new]
+                    leaks[where[2 * covered > np.diff(bounds)[where]]] = True
                 for t, p in np.unique(np.stack([text, place], axis=1), axis=0).tolist():
                     items.setdefault(t, set()).update(item[at[p] : at[p + 1]].tolist())
             hit = np.zeros(total + 2, np.int8)
@@ -99,7 +114,7 @@ class Passages:
                 if t in items:
                     inside = np.concatenate([[0], hit[first + 1 : last + 1], [0]])
                     ranges = np.flatnonzero(np.diff(inside)).tolist()
-                yield last - first, ranges, items.get(t, set())
+                yield last - first, ranges, items.get(t, set()), bool(leaks[t])
 
 
 def _union(ranges: list[int]) -> list[int]:
@@ -118,7 +133,7 @@ def _search(part, keep_text: bool):
         passages = part.value
         for batch in slices(batches):
             counts, hits, items = [], [], []
-            for n, ranges, found in passages.find(batch.column("text")):
+            for n, ranges, found, _ in passages.find(batch.column("text")):
                 counts.append(n)
                 hits.append(ranges)
                 items.append({passages.item_ids[i] for i in found} - {None})
@@ -144,13 +159,17 @@ def _parts(benchmark: DataFrame, part_bytes: int) -> Iterator:
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, part_bytes: int = PART_BYTES) -> DataFrame:
-    """The rows of ``docs`` whose ``text`` holds no benchmark passage; all columns stay."""
+    """The rows of ``docs`` whose ``text`` leaks no benchmark item; all columns stay.
+
+    Short items such as "yes" occur in many texts that have nothing to do with
+    them, so one of less than ten words counts only where it makes up most of a text.
+    """
 
     def without(part):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in slices(batches):
                 found = part.value.find(batch.column(batch.schema.get_field_index("text")))
-                yield batch.filter(pa.array([not hits for _, hits, _ in found], pa.bool_()))
+                yield batch.filter(pa.array([not leaks for *_, leaks in found], pa.bool_()))
 
         return run
 
