@@ -12,9 +12,9 @@ from linecraft.functions.fields import as_column
 DECIMAL_INTEGER = r"^[+-]?[0-9]+\z"
 
 # Blank text: empty, or only whitespace. Whitespace is tab, LF, U+000B, FF, CR,
-# U+001C to U+001F and the Unicode space separators (category Zs), except the
-# no-break spaces U+00A0, U+2007 and U+202F, which are not blank.
-BLANK = r"^[\t\n\x0B\f\r\x1C-\x1F\p{Zs}&&[^\x{00A0}\x{2007}\x{202F}]]*\z"
+# U+001C to U+001F and the Unicode separators of spaces, lines (U+2028) and
+# paragraphs (U+2029), except the no-break spaces U+00A0, U+2007 and U+202F.
+BLANK = r"^[\t\n\x0B\f\r\x1C-\x1F\p{Z}&&[^\x{00A0}\x{2007}\x{202F}]]*\z"
 
 
 def parse_long(text: Column | str) -> Column:

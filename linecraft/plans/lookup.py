@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from linecraft.functions import compact_fields, fail_when, field, is_blank
 from linecraft.operators import BROADCAST_LIMIT_BYTES, current_values, enrich, join_names, materialize, usable_names
 from linecraft.session import fresh_folder
-from linecraft.sinks import write_sorted_lines
+from linecraft.sinks import write_sorted_lines, write_table
 from linecraft.sources import RECORDS, ROSTER, file_order, read_numbered_lines, read_table, table_path
 
 ENRICHED_COLUMNS = ("key", "name", "f1", "f2")
@@ -159,7 +159,7 @@ def lookup_join_lenient(
         ),
         "judged-records",
     )
-    rows.where(F.col("reason").isNotNull()).select("line_id", "line", "reason").write.mode("overwrite").parquet(quarantine)
+    write_table(rows.where(F.col("reason").isNotNull()).select("line_id", "line", "reason"), quarantine, _inputs(tables_dir))
     write_enriched(rows.where(F.col("reason").isNull()), output, _inputs(tables_dir))
     return read_enriched(spark, output)
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from linecraft.functions import field, parse_long, positional_fields
 from linecraft.operators import checked_sum, descending, last_per_key, materialize, require_fields, with_band, with_long_key
 from linecraft.session import fresh_folder
-from linecraft.sinks import write_banded_lines, write_sorted_lines
+from linecraft.sinks import write_banded_lines, write_sorted_lines, write_table
 from linecraft.sources import SCORES, file_order, read_numbered_lines, read_table, table_path
 
 STATUS_OK = "ok"
@@ -133,7 +133,7 @@ def global_sort_lenient(
     output = output or fresh_folder(spark, "lenient-sort")
     quarantine = quarantine or fresh_folder(spark, "lenient-sort-quarantine")
     checked = materialize(valid_scores(score_lines(spark, tables_dir, "line_id"), on_error="keep"), "parsed-scores")
-    checked.where(F.col("sort_key").isNull()).select("line_id", "line").write.mode("overwrite").parquet(quarantine)
+    write_table(checked.where(F.col("sort_key").isNull()).select("line_id", "line"), quarantine, _inputs(tables_dir))
     kept = checked.where(F.col("sort_key").isNotNull())
     write_sorted_lines(kept, output, descending(), line="line", files=None, inputs=_inputs(tables_dir))
     return read_sorted_scores(spark, output)
@@ -167,7 +167,7 @@ def score_line_validation(spark: SparkSession, tables_dir: str, quarantine: str
     """Classify every score line and write the lines that are not ``'ok'`` to ``quarantine``."""
     quarantine = quarantine or fresh_folder(spark, "score-quarantine")
     classified = classify_scores(score_lines(spark, tables_dir, "line_id"))
-    classified.where(F.col("status") != STATUS_OK).write.mode("overwrite").parquet(quarantine)
+    write_table(classified.where(F.col("status") != STATUS_OK), quarantine, _inputs(tables_dir))
     return classified.select("line_id", "n_fields", "status", "sort_key")
 
 

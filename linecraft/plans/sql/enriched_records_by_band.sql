@@ -5,7 +5,7 @@ d AS (SELECT f[1] AS key, arg_max(f[2], (file_path, line_no)) AS name FROM s WHE
 r AS (SELECT list_filter(string_split(line, ','), lambda x: x <> '') AS f FROM exam_record_lines WHERE line IS NOT NULL),
 j AS (SELECT d.key, d.name, r.f[2] AS f1, r.f[3] AS f2,
              CASE WHEN regexp_full_match(r.f[3], '[+-]?[0-9]+') THEN TRY_CAST(r.f[3] AS BIGINT) END AS score
-      FROM r JOIN d ON r.f[1] = d.key WHERE NOT regexp_full_match(d.name, '[\t\n\x{0B}\f\r\x{1C}-\x{1F} \x{1680}\x{2000}-\x{2006}\x{2008}-\x{200A}\x{205F}\x{3000}]*')),
+      FROM r JOIN d ON r.f[1] = d.key WHERE NOT regexp_full_match(d.name, '[\t\n\x{0B}\f\r\x{1C}-\x{1F} \x{1680}\x{2000}-\x{2006}\x{2008}-\x{200A}\x{2028}\x{2029}\x{205F}\x{3000}]*')),
 b AS (SELECT CAST(CASE WHEN score >= 100 THEN 2 ELSE score // 34 END AS INTEGER) AS band, score, key, name, f1,
              key || ',' || name || ',' || f1 || ',' || f2 AS text
       FROM j WHERE score IS NOT NULL)

@@ -4,4 +4,4 @@ WITH s AS (SELECT file_path, line_no, list_filter(string_split(line, ','), lambd
 d AS (SELECT f[1] AS key, arg_max(f[2], (file_path, line_no)) AS name FROM s WHERE len(f) >= 2 GROUP BY 1),
 r AS (SELECT list_filter(string_split(line, ','), lambda x: x <> '') AS f FROM exam_record_lines WHERE line IS NOT NULL)
 SELECT d.key, d.name, r.f[2] AS f1, r.f[3] AS f2
-FROM r JOIN d ON r.f[1] = d.key WHERE NOT regexp_full_match(d.name, '[\t\n\x{0B}\f\r\x{1C}-\x{1F} \x{1680}\x{2000}-\x{2006}\x{2008}-\x{200A}\x{205F}\x{3000}]*')
+FROM r JOIN d ON r.f[1] = d.key WHERE NOT regexp_full_match(d.name, '[\t\n\x{0B}\f\r\x{1C}-\x{1F} \x{1680}\x{2000}-\x{2006}\x{2008}-\x{200A}\x{2028}\x{2029}\x{205F}\x{3000}]*')

@@ -1,7 +1,7 @@
-"""Sinks: overwrite-mode text outputs (plain, key-value, sorted, banded)."""
+"""Sinks: overwrite-mode tables and text outputs (plain, key-value, sorted, banded)."""
 
+from linecraft.sinks.outputs import check_no_overlap, write_table
 from linecraft.sinks.text import (
-    check_no_overlap,
     write_banded_lines,
     write_key_values,
     write_lines,
@@ -14,4 +14,5 @@ __all__ = [
     "write_key_values",
     "write_lines",
     "write_sorted_lines",
+    "write_table",
 ]

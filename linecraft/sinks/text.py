@@ -9,14 +9,14 @@ name order and concatenating them gives the sorted order.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from linecraft.session import fresh_folder
+from linecraft.sinks.outputs import check_no_overlap, located, replace_folder
 
 # Spark names output files part-NNNNN by task number; beyond this many the
 # names no longer sort in task order.
@@ -25,10 +25,6 @@ MAX_ORDERED_FILES = 99_999
 # Most ranges that a single output file is sorted in; each is sorted by its own task.
 SINGLE_FILE_RANGES = 200
 
-#: File that marks a folder as output of this library.
-MARKER = "_linecraft_output"
-
-
 def _ordered_partitions(df: DataFrame, files: int | None) -> int:
     wanted = files or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     if wanted > MAX_ORDERED_FILES:
@@ -36,47 +32,8 @@ def _ordered_partitions(df: DataFrame, files: int | None) -> int:
     return max(1, wanted)
 
 
-def _located(path: str):
-    """The Hadoop path of ``path`` and its file system."""
-    spark = SparkSession.active()
-    found = spark._jvm.org.apache.hadoop.fs.Path(path)
-    system = found.getFileSystem(spark._jsc.hadoopConfiguration())
-    return system.makeQualified(found), system
-
-
-def _places(path: str) -> list[str]:
-    """Full addresses of what ``path``, which may hold wildcards, stands for."""
-    found, system = _located(path)
-    places = [str(s.getPath()) for s in system.globStatus(found) or []] or [str(found)]
-    local = [os.path.realpath(p.removeprefix("file:")) if p.startswith("file:/") else p for p in places]
-    return [p.rstrip("/") + "/" for p in local]
-
-
-def check_no_overlap(output: str, inputs: Sequence[str] = ()) -> None:
-    """Refuse an output that overlaps an input or wasn't written by this library.
-
-    Replacing an output deletes the folder before the job runs. An output that
-    is, contains or lies inside an input would destroy that input. A folder with
-    files in it is replaced only if it carries the marker of an earlier output.
-    """
-    (out,) = _places(output)[:1]
-    for source in inputs:
-        if any(out.startswith(place) or place.startswith(out) for place in _places(source)):
-            raise ValueError(f"output {output!r} overlaps input {source!r}")
-    found, system = _located(output)
-    if not system.exists(found):
-        return
-    if not system.getFileStatus(found).isDirectory():
-        raise ValueError(f"output {output!r} is a file, not a folder")
-    names = [s.getPath().getName() for s in system.listStatus(found)]
-    if names and MARKER not in names:
-        raise ValueError(f"output {output!r} holds {names[0]!r} and isn't marked as job output; not replacing it")
-
-
 def _replace(writer: DataFrameWriter, path: str) -> None:
-    writer.mode("overwrite").text(path)
-    found, system = _located(path)
-    system.create(SparkSession.active()._jvm.org.apache.hadoop.fs.Path(found, MARKER), True).close()
+    replace_folder(path, lambda: writer.mode("overwrite").text(path))
 
 
 def write_lines(
@@ -113,7 +70,7 @@ def _appended(ordered: DataFrame) -> DataFrame:
     spark = ordered.sparkSession
     path = fresh_folder(spark, "sorted-ranges")
     ordered.select("value").write.parquet(path)
-    found, system = _located(path)
+    found, system = located(path)
     names = sorted(s.getPath().getName() for s in system.listStatus(found))
     ranges = [spark.read.schema("value string").parquet(f"{path}/{name}") for name in names if name.startswith("part-")]
     return reduce(DataFrame.unionAll, ranges).coalesce(1)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linecraft.functions import compact_fields, field
@@ -28,16 +28,20 @@ def _as_list(paths: str | Sequence[str]) -> list[str]:
     return [paths] if isinstance(paths, str) else list(paths)
 
 
+def _plain_path(uri: str) -> Column:
+    """The path that Spark names by a URI, in which a plus sign is a plain plus sign."""
+    return F.url_decode(F.replace(F.col(uri), F.lit("+"), F.lit("%2B")))
+
+
 def read_lines(spark: SparkSession, paths: str | Sequence[str], recursive: bool = True) -> DataFrame:
     """One row per line of every file under ``paths``: ``(file_path, line)``.
 
     Several paths are read as one input and duplicates stay (UNION ALL).
     ``recursive`` reads nested folders without turning ``key=value`` folder
-    names into columns. Spark gives paths as URIs; they are decoded here.
+    names into columns.
     """
     reader = spark.read.option("recursiveFileLookup", str(recursive).lower())
-    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    return reader.text(_as_list(paths)).select(path.alias("file_path"), F.col("value").alias("line"))
+    return reader.text(_as_list(paths)).select(_plain_path("_metadata.file_path").alias("file_path"), F.col("value").alias("line"))
 
 
 def tag_by_path(df: DataFrame, marker: str = "stu", path_col: str = "file_path") -> DataFrame:
@@ -99,13 +103,14 @@ def read_numbered_lines(
     max_blocks = len(scan.inputFiles()) + scan.rdd.getNumPartitions()
     raw = scan.select(
         *restart_by,
-        F.col("_metadata.file_path").alias("file_path"),
+        F.col("_metadata.file_path").alias("uri"),
         F.col("_metadata.file_block_start").alias("block_start"),
         F.monotonically_increasing_id().alias("seq"),
         F.col("value").alias("line"),
     )
-    block_keys = [*restart_by, "file_path", "block_start"]
+    block_keys = [*restart_by, "uri", "block_start"]
     blocks = raw.groupBy(*block_keys).agg(F.count(F.lit(1)).alias("n"), F.min("seq").alias("first_seq"))
+    blocks = blocks.withColumn("file_path", _plain_path("uri"))
     groups = [*restart_by, "file_path"] if per_file else list(restart_by)
     order = Window.partitionBy(*groups).orderBy("file_path", "block_start")
     blocks = blocks.withColumn(
@@ -117,16 +122,16 @@ def read_numbered_lines(
     small = blocks.select(
         *restart_by,
         F.shiftright("first_seq", 33).alias("_task"),
-        F.xxhash64("file_path").alias("_file"),
+        F.xxhash64("uri").alias("_file"),
         "block_start",
         "first_seq",
         "offset",
     )
     if max_blocks * BLOCK_ROW_BYTES <= BROADCAST_LIMIT_BYTES:
         small = F.broadcast(small)
-    lines = raw.withColumn("_task", F.shiftright("seq", 33)).withColumn("_file", F.xxhash64("file_path"))
+    lines = raw.withColumn("_task", F.shiftright("seq", 33)).withColumn("_file", F.xxhash64("uri"))
     pos = (F.col("offset") + F.col("seq") - F.col("first_seq") + 1).cast("bigint")
-    return lines.join(small, join_keys).select(*restart_by, "file_path", pos.alias("pos"), "line")
+    return lines.join(small, join_keys).select(*restart_by, _plain_path("uri").alias("file_path"), pos.alias("pos"), "line")
 
 
 def read_lookup(spark: SparkSession, path: str | None, sep: str = ",") -> DataFrame:

@@ -59,7 +59,8 @@ def test_parse_long(spark):
     "text,blank",
     [("", True), (" ", True), ("  ", True), ("\t", True), ("\u3000", True), (" \u3000\t", True),
      ("\u00a0", False), ("\u2007", False), ("\u202f", False), ("a", False), (" a ", False),
-     ("\u001c", True), ("\u2003", True), ("\r\n", True), ("\u000b\f", True)],
+     ("\u001c", True), ("\u2003", True), ("\r\n", True), ("\u000b\f", True),
+     ("\u2028", True), ("\u2029 ", True), ("\u0085", False)],
 )
 def test_blank(spark, text, blank):
     assert _eval(spark, [text], is_blank) == [blank]

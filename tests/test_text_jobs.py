@@ -153,6 +153,13 @@ def test_joins_fail_on_line_without_key(spark, workdir, bad):
     assert run(spark, "two-input-join", f"{workdir}/left", f"{workdir}/right", f"{workdir}/out") == 1
 
 
+@pytest.mark.parametrize("left,right", [([",,"], []), ([], [","]), ([",,"], ["1,math,90"])])
+def test_join_fails_on_line_without_key_whatever_the_other_side_holds(spark, workdir, left, right):
+    write_file(f"{workdir}/left", "s.csv", left)
+    write_file(f"{workdir}/right", "r.csv", right)
+    assert run(spark, "two-input-join", f"{workdir}/left", f"{workdir}/right", f"{workdir}/out") == 1
+
+
 LOOKUP = ["1,Ann", "2,Bo", "2,Bob", "3,Cy", "3, ", "4,,Di", "5,Ed", "5,", "6", "10,Flo,extra"]
 PROBE = ["2,math,55", "1,math,90", "1,math,90", "3,art,70", "4,,art,,60", "5,art,1,extra", "6,art,2", "9", "10,art,65"]
 ENRICHED = ["1,Ann,math,90", "1,Ann,math,90", "10,Flo,art,65", "2,Bob,math,55", "4,Di,art,60", "5,Ed,art,1"]
@@ -173,6 +180,15 @@ def test_lookup_join_last_line_wins_across_files(spark, workdir):
     assert read_output(f"{workdir}/out") == ["1,New,math,1"]
 
 
+def test_lookup_file_names_are_ordered_as_written(spark, workdir):
+    # A space sorts before an exclamation mark, but its escape in an address after it.
+    write_file(f"{workdir}/side", "a b.dat", ["1,First"])
+    write_file(f"{workdir}/side", "a!b.dat", ["1,Last"])
+    write_file(f"{workdir}/in", "records.csv", ["1,math,1"])
+    assert run(spark, "lookup-join", "--lookup", f"{workdir}/side", f"{workdir}/in", f"{workdir}/out") == 0
+    assert read_output(f"{workdir}/out") == ["1,Last,math,1"]
+
+
 def test_lookup_join_without_side_file_is_empty(spark, workdir):
     write_file(f"{workdir}/in", "records.csv", PROBE)
     assert run(spark, "lookup-join", f"{workdir}/in", f"{workdir}/out") == 0
@@ -193,6 +209,38 @@ def test_folder_with_other_files_is_not_replaced(spark, workdir):
     assert os.path.exists(f"{workdir}/out/notes.md")
 
 
+def test_output_of_a_killed_run_is_replaced(spark, workdir):
+    write_file(f"{workdir}/in", "a.txt", ["x y"])
+    # What a killed run leaves: its mark beside the folder, and files of an unfinished write.
+    write_file(workdir, ".out_linecraft_output", [])
+    write_file(f"{workdir}/out/_temporary/0", "part-00000", ["half a li"])
+    assert run(spark, "word-count", f"{workdir}/in", f"{workdir}/out") == 0
+    assert read_output(f"{workdir}/out") == ["x\t1", "y\t1"]
+    assert not os.path.exists(f"{workdir}/.out_linecraft_output")
+    # Without the mark nobody says that the files are ours, and with it foreign files still aren't.
+    write_file(f"{workdir}/other/_temporary", "part-00000", ["x"])
+    write_file(workdir, ".delivered_linecraft_output", [])
+    write_file(f"{workdir}/delivered", "essay.txt", ["x"])
+    for folder in ("other", "delivered"):
+        assert run(spark, "word-count", f"{workdir}/in", f"{workdir}/{folder}") == 1
+
+
+def test_failed_job_can_be_run_again(spark, workdir):
+    write_file(f"{workdir}/in", "scores.csv", ["a,5", "b,x"])
+    assert run(spark, "global-sort", f"{workdir}/in", f"{workdir}/out") == 1
+    write_file(f"{workdir}/in", "scores.csv", ["a,5"])
+    assert run(spark, "global-sort", f"{workdir}/in", f"{workdir}/out") == 0
+    assert read_output(f"{workdir}/out") == ["a,5"]
+
+
+def test_ingest_reports_plain_paths_and_can_be_run_again(spark, workdir):
+    write_file(f"{workdir}/sp ace/in", "a b.txt", ["x", "y"])
+    for _ in range(2):
+        assert run(spark, "ingest", f"{workdir}/sp ace", f"{workdir}/table", "in") == 0
+    rows = spark.read.parquet(f"{workdir}/table").collect()
+    assert sorted(map(tuple, rows)) == [("/in/a b.txt", 1, "x"), ("/in/a b.txt", 2, "y")]
+
+
 def test_lookup_join_with_missing_side_file_is_empty(spark, workdir):
     write_file(f"{workdir}/in", "records.csv", PROBE)
     code = run(spark, "lookup-join", "--lookup", f"{workdir}/no-such-roster", f"{workdir}/in", f"{workdir}/out")
