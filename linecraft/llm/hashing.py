@@ -92,8 +92,8 @@ def piece_codes(content: np.ndarray, first: np.ndarray, end: np.ndarray) -> np.n
     return mix((sums[end] - sums[first]) * _powers(_BASE_INVERSE, len(content) + 1)[first])
 
 
-def words(texts: pa.Array, is_word: np.ndarray) -> Words:
-    """Hash each word of a block of texts, with A-Z taken as a-z."""
+def words(texts: pa.Array, is_word: np.ndarray, any_case: bool = True) -> Words:
+    """Hash each word of a block of texts, with A-Z taken as a-z if ``any_case``."""
     content, bounds = text_bytes(texts)
     inside = np.zeros(len(content) + 1, np.int8)
     inside[:-1] = is_word[content]
@@ -106,7 +106,7 @@ def words(texts: pa.Array, is_word: np.ndarray) -> Words:
     starts[cuts] = True
     first = np.flatnonzero(starts)
     end = np.sort(np.concatenate([np.flatnonzero(change == -1), cuts]))
-    return Words(np.searchsorted(first, bounds), piece_codes(_LOWER[content], first, end), first)
+    return Words(np.searchsorted(first, bounds), piece_codes(_LOWER[content] if any_case else content, first, end), first)
 
 
 def windows(codes: np.ndarray, length: int, seed: int = 0) -> np.ndarray:

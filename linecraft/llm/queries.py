@@ -8,10 +8,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linecraft.llm import decontamination, fingerprints, near_duplicates, packing, quality, secrets, token_files, toxicity, url_filter, warc
+from linecraft.llm import decontamination, fingerprints, language, near_duplicates, packing, quality, repeats, secrets, token_files, toxicity, url_filter, warc
 from linecraft.llm.labelled import fold
 from linecraft.operators.joins import materialize
 from linecraft.session import fresh_folder
@@ -167,3 +167,43 @@ PAGE_RULES = [
 def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Allow or block every page by rules and by its aliases: ``page_id, host, path, rule, verdict``."""
     return url_filter.judge_pages(_table(spark, tables_dir, "pages"), PAGE_RULES)
+
+
+def language_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predict the language of every document, with a fifth of the known languages held out.
+
+    Per document: ``doc_id, held_out, lang_pred, score``.
+    """
+    docs = _table(spark, tables_dir, "documents")
+    model = language.fit(docs.where(fold(5) != 0))
+    return language.identify(docs.select("doc_id", "text"), model).select(
+        "doc_id", (fold(5) == 0).alias("held_out"), "lang_pred", F.col("lang_score").alias("score")
+    )
+
+
+def _longest_for_its_period(one: Column, other: Column) -> Column:
+    """Order of runs: most periods first, then the earliest, then the shortest period."""
+    periods = other["length"] * one["period"] - one["length"] * other["period"]
+    steps = [periods, one["start"] - other["start"], one["period"] - other["period"]]
+    return F.coalesce(*[F.nullif(F.signum(step.cast("double")).cast("int"), F.lit(0)) for step in steps], F.lit(0))
+
+
+def repeat_summary(docs: DataFrame) -> DataFrame:
+    """What repeats in each row of ``docs`` (``doc_id``, ``text``), with digests of all runs and of the text without them.
+
+    ``doc_id, n_runs, start, length, period, exponent_milli, runs_sha256,
+    collapsed_sha256``; the run is the one with most periods, null if there is none.
+    """
+    found = repeats.periodic_runs(docs)
+    best = F.get(F.array_sort("runs", _longest_for_its_period), 0)
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"].cast("string"), r["length"].cast("string"), r["period"].cast("string")), F.lit("\n")))
+    return found.withColumn("best", best).select(
+        "doc_id",
+        F.size("runs").cast("bigint").alias("n_runs"),
+        "best.start",
+        "best.length",
+        "best.period",
+        F.call_function("div", F.lit(1000) * F.col("best.length"), F.col("best.period")).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
