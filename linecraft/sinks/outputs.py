@@ -34,13 +34,14 @@ def _places(path: str) -> list[str]:
     return [p.rstrip("/") + "/" for p in local]
 
 
-def _inside(folder, name: str):
+def inside(folder, name: str):
+    """The Hadoop path of ``name`` in ``folder``."""
     return SparkSession.active()._jvm.org.apache.hadoop.fs.Path(folder, name)
 
 
 def _unfinished_marker(folder):
     """The file beside ``folder`` that says it is being written; readers skip names that begin with a dot."""
-    return _inside(folder.getParent(), f".{folder.getName()}{MARKER}")
+    return inside(folder.getParent(), f".{folder.getName()}{MARKER}")
 
 
 def _written_by_spark(name: str) -> bool:
@@ -78,7 +79,7 @@ def replace_folder(path: str, write: Callable[[], None]) -> None:
     unfinished = _unfinished_marker(found)
     system.create(unfinished, True).close()
     write()
-    system.create(_inside(found, MARKER), True).close()
+    system.create(inside(found, MARKER), True).close()
     system.delete(unfinished, False)
 
 
