@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from difflib import SequenceMatcher
 
 import numpy as np
 import pandas as pd
@@ -82,28 +83,37 @@ def likeness(one: str, other: str) -> float:
     return min(2 * float(np.minimum(n[i], m[j]).sum()) / max(1, int(n.sum() + m.sum())), 0.9999)
 
 
-def changed_paragraphs(one: str, other: str) -> list[int]:
-    """Places in ``other`` of the paragraphs that differ, found by descending into differing sections."""
+def _tree(fingerprint: str) -> list[tuple[str, list[str]]]:
+    """Sections of a fingerprint, each with the hashes of its paragraphs."""
+    _, sections, paragraphs, _ = fingerprint.split(":")
+    out, at = [], 0
+    for i in range(0, len(sections), 16):
+        end = at + 8 * int(sections[i + 8 : i + 16], 16)
+        out.append((sections[i : i + 8], [paragraphs[k : k + 8] for k in range(at, end, 8)]))
+        at = end
+    return out
+
+
+def changed_paragraphs(one: str, other: str) -> list[tuple[int, int, int, int]]:
+    """Edits that lead from ``one`` to ``other``, as paragraphs ``(start, end)`` in the first and ``(start, end)`` in the second.
+
+    An empty range means that paragraphs were only added or only deleted. Equal
+    roots have no edits; otherwise sections are lined up in order, and only
+    those that differ are compared paragraph by paragraph.
+    """
     if one.partition(":")[0] == other.partition(":")[0]:
         return []
-
-    def tree(fingerprint: str) -> list[tuple[str, list[str]]]:
-        _, sections, paragraphs, _ = fingerprint.split(":")
-        out, at = [], 0
-        for i in range(0, len(sections), 16):
-            end = at + 8 * int(sections[i + 8 : i + 16], 16)
-            out.append((sections[i : i + 8], [paragraphs[k : k + 8] for k in range(at, end, 8)]))
-            at = end
-        return out
-
-    known = tree(one)
-    same, lines = {s for s, _ in known}, {p for _, own in known for p in own}
-    changed, at = [], 0
-    for section, own in tree(other):
-        if section not in same:
-            changed += [at + i for i, p in enumerate(own) if p not in lines]
-        at += len(own)
-    return changed
+    old, new = _tree(one), _tree(other)
+    old_at, new_at = (np.cumsum([0, *(len(own) for _, own in tree)]).tolist() for tree in (old, new))
+    edits = []
+    for kind, a, b, c, d in SequenceMatcher(None, [s for s, _ in old], [s for s, _ in new], autojunk=False).get_opcodes():
+        if kind == "equal":
+            continue
+        before, after = ([p for _, own in tree for p in own] for tree in (old[a:b], new[c:d]))
+        for kind, i, k, m, n in SequenceMatcher(None, before, after, autojunk=False).get_opcodes():
+            if kind != "equal":
+                edits.append((old_at[a] + i, old_at[a] + k, new_at[c] + m, new_at[c] + n))
+    return edits
 
 
 _COLUMNS = (
@@ -151,7 +161,7 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
     beginning, of equal length, of the next document by ``doc_id``; after the
     last comes the first. Returns ``doc_id, n_chars, edited_sha256, fingerprint,
     edited_fingerprint, near_edited, near_next``. A null text is empty; null ids
-    come first and equal ids are in text order. Other columns are not read.
+    come first and equal ids are in text order. An empty table gives an empty one. Other columns are not read.
 
     The texts are shuffled once, into ranges of ids. The first document of each
     range is copied to the range before, which ends with it.

@@ -1,15 +1,16 @@
 """Find credentials in texts by patterns and by compression novelty.
 
 Known shapes (assignments, access keys, long hexadecimal runs) are matched by
-pattern. Beyond them, each long string after a sensitive word is compressed with
-zstandard, primed with the text around it and with common identifiers. A string
-that costs nearly as many bytes as it has repeats nothing nearby and resembles no
-name, so it is reported as well.
+pattern. Beyond them, each long string after a sensitive word on its line is
+compressed with zstandard, primed with the text around it and with common
+identifiers. A string that costs nearly as many bytes as a random one of the same
+length and characters repeats nothing nearby and resembles no name, so it is
+reported as well. Strings without digits must also look unlike the words around.
 """
 
 from __future__ import annotations
 
-import math
+import random
 import re
 from collections.abc import Iterator
 
@@ -24,12 +25,12 @@ from linecraft.llm.hashing import blocks, slices, text_bytes
 #: Kinds of spans; the first three are matched by pattern.
 KINDS = ["assign", "access", "hex", "novel"]
 
-#: Marginal bytes per character from which a string counts as incompressible, unless its alphabet allows less.
+#: Share of the marginal bytes of a random string from which a string counts as incompressible.
 NOVELTY = 0.8
-#: Length from which zstandard codes single characters by their frequency, so that a small alphabet costs less.
-CODED = 64
-#: Characters on each side that prime the compressor, and those before a string in which a sensitive word must stand.
-AROUND, BEFORE = 512, 48
+#: Share of its three-letter pieces that a string without digits may have in common with the text around it.
+FAMILIAR = 0.25
+#: Characters on each side that prime the compressor.
+AROUND = 512
 
 _ASSIGN = re.compile(
     r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII
@@ -37,7 +38,7 @@ _ASSIGN = re.compile(
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 _STRING = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
-_SENSITIVE = re.compile(r"(?i:key|secret|token|passw|pwd|auth|credential|private|bearer|signature|session)[^\n]*\Z", re.ASCII)
+_SENSITIVE = re.compile(r"(?i:key|secret|token|passw|pwd|auth|credential|private|bearer|signature|session)", re.ASCII)
 # What follows the first line of a private key, up to its last line or the end of the text.
 _KEY_BLOCK = re.compile(r"-----BEGIN [A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?-----(.*?)(-----END|\Z)", re.DOTALL)
 
@@ -48,15 +49,15 @@ _IDENTIFIERS = (
     "environment example false function github google header host http https identifier import index integer "
     "localhost message number object option parameter password path placeholder port private_key public_key "
     "redirect_uri refresh_token region request response return secret_key server session_id signature source "
-    "string timestamp token_type true undefined user_agent username value version 0123456789 abcdefghijklmnopqrstuvwxyz"
-).encode()
+    "string timestamp token_type true undefined user_agent username value version 0123456789 abcdefghijklmnopqrstuvwxyz "
+)
 
 
 def _table(pattern: str) -> np.ndarray:
     return np.array([bool(re.match(pattern, chr(i))) and i < 128 for i in range(256)])
 
 
-_HEX_BYTE, _STRING_BYTE, _DIGIT = _table("[0-9a-f]"), _table("[A-Za-z0-9+/_=-]"), _table("[0-9]")
+_HEX_BYTE, _STRING_BYTE = _table("[0-9a-f]"), _table("[A-Za-z0-9+/_=-]")
 
 
 def _longest_runs(inside: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -68,24 +69,48 @@ def _longest_runs(inside: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, n
     return np.flatnonzero(inside & ~before), np.flatnonzero(inside & ~after) + 1
 
 
-def novelty(text: str, start: int, end: int) -> float:
-    """Compressed bytes per character that ``text[start:end]`` adds to what surrounds it."""
-    around = text[max(0, start - AROUND) : start] + "\n" + text[end : end + AROUND]
-    primed = zstandard.ZstdCompressionDict(_IDENTIFIERS + around.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+def is_novel(text: str, start: int, end: int) -> bool:
+    """Whether ``text[start:end]`` adds as much to what surrounds it as a random string would."""
+    string, around = text[start:end], text[max(0, start - AROUND) : start] + "\n" + text[end : end + AROUND]
+    if not any(map(str.isdigit, string)):
+        known, own = _IDENTIFIERS + around.lower(), string.lower()
+        if sum(own[i : i + 3] in known for i in range(len(own) - 2)) > FAMILIAR * (len(own) - 2):
+            return False
+    primed = zstandard.ZstdCompressionDict((_IDENTIFIERS + around).encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     press = zstandard.ZstdCompressor(level=3, dict_data=primed, write_content_size=False, write_checksum=False, write_dict_id=False)
-    return (len(press.compress(text[start:end].encode())) - len(press.compress(b""))) / (end - start)
-
-
-def least_novelty(string: str) -> float:
-    """Bytes per character that a random string of the same length and alphabet costs at least."""
-    if len(string) < CODED:
-        return NOVELTY
-    if re.fullmatch("[0-9a-f]+|[0-9A-F]+", string):
-        return 0.5
-    size = sum(n for n, kind in ((10, "[0-9]"), (26, "[a-z]"), (26, "[A-Z]"), (2, "[+/_-]")) if re.search(kind, string))
-    # Base32 has six digits only.
-    size = 32 if re.fullmatch("[2-7A-Z]+=*|[2-7a-z]+=*", string) else size
-    return min(NOVELTY, math.log2(size) / 8)
+    drawn = "".join(random.Random(len(string)).choices(sorted(set(string)), k=len(string)))
+    own, other, nothing = (len(press.compress(s.encode())) for s in (string, drawn, ""))
+    return own - nothing >= NOVELTY * (other - nothing)
+
+
+def _novel_strings(text: str, taken: list[tuple[int, int]]) -> Iterator[tuple[int, int]]:
+    """Incompressible strings in a sensitive context that don't touch a span of ``taken``, in one pass over the text."""
+    words = (m.end() for m in _SENSITIVE.finditer(text))
+    word, said = next(words, None), -1
+    if word is None:
+        return
+    keys = (m for m in _KEY_BLOCK.finditer(text)) if "PRIVATE KEY" in text else iter(())
+    key, spans = next(keys, None), iter(sorted(taken))
+    span, reach, line, seen = next(spans, None), 0, 0, 0
+    for m in _STRING.finditer(text):
+        start, end = m.span()
+        while span and span[0] < end:
+            reach, span = max(reach, span[1]), next(spans, None)
+        while word is not None and word <= start:
+            said, word = word, next(words, None)
+        while key and key.end(1) <= start:
+            key = next(keys, None)
+        line, seen = max(line, text.rfind("\n", seen, start) + 1), start
+        in_key = key is not None and key.start(1) < end
+        # A string without letters is a number, such as that of an order or a card.
+        if reach > start or sum(map(str.isalpha, m[0])) < 2 or not (in_key or said >= line) or not is_novel(text, start, end):
+            continue
+        if in_key and key[2]:
+            # A complete key is one span, with its short last line.
+            body = key[1]
+            start, end = key.end(1) - len(body.lstrip()), key.start(1) + len(body.rstrip())
+            reach = end
+        yield start, end
 
 
 def find_secrets(text: str, long_hex: bool = True, long_strings: bool = True) -> list[tuple[str, int, int]]:
@@ -98,22 +123,7 @@ def find_secrets(text: str, long_hex: bool = True, long_strings: bool = True) ->
     if long_hex:
         found += [("hex", *m.span()) for m in _HEX.finditer(text)]
     if long_strings:
-        taken = [(a, b) for _, a, b in found]
-        keys = [(*m.span(1), bool(m[2])) for m in _KEY_BLOCK.finditer(text)] if "PRIVATE KEY" in text else []
-        for m in _STRING.finditer(text):
-            start, end = m.span()
-            if min(sum(map(str.isdigit, m[0])), sum(map(str.isalpha, m[0]))) < 2 or any(a < end and start < b for a, b in taken):
-                continue
-            key = next((k for k in keys if k[0] < end and start < k[1]), None)
-            if not key and not _SENSITIVE.search(text[max(0, start - BEFORE) : start]):
-                continue
-            if novelty(text, start, end) >= least_novelty(m[0]):
-                if key and key[2]:
-                    # A complete key is one span, with its short last line.
-                    body = text[key[0] : key[1]]
-                    start, end = key[1] - len(body.lstrip()), key[0] + len(body.rstrip())
-                    taken.append((start, end))
-                found.append(("novel", start, end))
+        found += [("novel", a, b) for a, b in _novel_strings(text, [(a, b) for _, a, b in found])]
     return sorted(found, key=lambda x: (x[1], KINDS.index(x[0]), x[2]))
 
 
@@ -122,11 +132,10 @@ def secrets_in(texts: pa.Array) -> Iterator[list[tuple[str, int, int]]]:
     for a, b in blocks(texts):
         part = texts[a:b]
         content, bounds = text_bytes(part)
-        digits = np.append(0, np.cumsum(_DIGIT[content]))
         flags = []
-        for table, least, numbers in ((_HEX_BYTE, 24, 0), (_STRING_BYTE, 16, 2)):
+        for table, least in ((_HEX_BYTE, 24), (_STRING_BYTE, 16)):
             start, end = _longest_runs(table[content], bounds)
-            start = start[(end - start >= least) & (digits[end] - digits[start] >= numbers)]
+            start = start[end - start >= least]
             has = np.zeros(b - a, bool)
             has[np.searchsorted(bounds, start, "right") - 1] = True
             flags.append(has)
@@ -147,7 +156,8 @@ def secret_spans(docs: DataFrame) -> DataFrame:
     """Secrets of each row of ``docs``: ``doc_id, spans`` (an array of ``kind, start, end``).
 
     Offsets count characters, the end exclusive. Null and empty texts have no
-    spans. Null and repeated ids stay; other columns are not read.
+    spans, and an empty table gives an empty one. The time grows with the length of a text, however many strings it holds.
+    Null and repeated ids stay; other columns are not read.
     """
     rows = docs.select(F.col("doc_id").cast("bigint"), "text")
     return rows.mapInArrow(_scan, "doc_id bigint, spans array<struct<kind: string, start: bigint, end: bigint>>")

@@ -60,13 +60,22 @@ def resolved(url: pa.Array, base: pa.Array, target: pa.Array) -> pa.Array:
     return pa.array(map(_join, url.to_pylist(), base.to_pylist(), target.to_pylist()), pa.string())
 
 
+def _tag(html: Column, name: str, marked: str) -> Column:
+    """The first tag ``name`` with an attribute like ``marked``; else empty. A tag ends before the next one begins."""
+    return F.regexp_extract(html, f"(?i)<{name}\\b[^<>]*\\b{marked}\\b[^<>]*>", 0)
+
+
 def link_target(url: Column, html: Column) -> Column:
-    """The canonical link of a page, else the target of its refresh, as absolute URL; null if it has neither."""
-    tag = F.regexp_extract(html, "(?i)<link\\b[^>]*\\brel=[\"']?canonical\\b[^>]*>", 0)
-    canonical = F.regexp_extract(tag, "(?i)\\bhref=[\"']?([^\"'\\s>]+)", 1)
-    refresh = F.regexp_extract(html, "(?i)<meta\\b[^>]*http-equiv=[\"']?refresh[^>]*url=[\"']?([^\"'\\s>]+)", 1)
-    base = F.regexp_extract(html, "(?i)<base\\b[^>]*\\bhref=[\"']?([^\"'\\s>]+)", 1)
-    linked = html.contains("canonical") | html.contains("refresh")
+    """The canonical link of a page, else the target of an immediate refresh, as absolute URL; null if it has neither.
+
+    A refresh after some time shows a page of its own first, so it makes no alias.
+    """
+    href = "(?i)\\bhref=[\"']?([^\"'\\s>]+)"
+    canonical = F.regexp_extract(_tag(html, "link", "rel=[\"']?canonical"), href, 1)
+    at_once = "(?i)\\bcontent=[\"']?\\s*0*(?:\\.0*)?\\s*[;,]\\s*url=[\"']?([^\"'\\s>]+)"
+    refresh = F.regexp_extract(_tag(html, "meta", "http-equiv=[\"']?refresh"), at_once, 1)
+    base = F.regexp_extract(_tag(html, "base", "href"), href, 1)
+    linked = html.rlike("(?i)canonical|refresh")
     return resolved(url, F.when(linked, base), F.when(linked, F.coalesce(F.nullif(canonical, F.lit("")), refresh)))
 
 
@@ -89,7 +98,12 @@ def judge_pages(pages: DataFrame, rules: Sequence[tuple[str, str, str]], redirec
     ``rule`` is null where no rule fits; such a page is blocked if a rule
     blocks one of its aliases and none allows one. Null URLs have an empty
     host and path and no aliases; rows without a ``page_id`` have none either.
+    Repeated rows are judged alike; an empty table gives an empty one.
     """
+
+    def judged_by_rule(url: Column) -> Column:
+        return matching_rule(host(url), path(url), rules)
+
     own = address(F.col("url"))
     named = F.when(F.col("page_id").isNotNull(), F.coalesce("address", "target"))
     judged = materialize(
@@ -98,17 +112,28 @@ def judge_pages(pages: DataFrame, rules: Sequence[tuple[str, str, str]], redirec
             host(F.col("url")).alias("host"),
             path(F.col("url")).alias("path"),
             own.alias("address"),
-            address(link_target(F.col("url"), F.col("html"))).alias("target"),
-        ).withColumn("match", matching_rule(F.col("host"), F.col("path"), rules)).withColumn("node", named),
+            judged_by_rule(F.col("url")).alias("match"),
+            link_target(F.col("url"), F.col("html")).alias("_target"),
+        )
+        .withColumn("target", address(F.col("_target")))
+        .withColumn("target_verdict", judged_by_rule(F.col("_target"))["verdict"])
+        .withColumn("node", named)
+        .drop("_target"),
         "judged-pages",
     )
     # Nodes are addresses, so a chain of redirects holds without stored pages between its ends.
     links = judged.where("page_id IS NOT NULL").select(F.col("address").alias("a"), F.col("target").alias("b"))
+    # Rules also judge addresses that pages lead to, whether pages are stored for those or not.
+    verdicts = judged.select("node", F.col("match.verdict").alias("verdict")).unionByName(
+        judged.where("page_id IS NOT NULL").select(F.col("target").alias("node"), F.col("target_verdict").alias("verdict"))
+    )
     if redirects is not None:
         links = links.unionByName(redirects.select(own.alias("a"), address(F.col("target")).alias("b")))
+        for end in map(F.col, ("url", "target")):
+            verdicts = verdicts.unionByName(redirects.select(address(end).alias("node"), judged_by_rule(end)["verdict"].alias("verdict")))
     groups = connected_components(links)
     # Of the two words, the smaller one is "allow".
-    found = judged.where("match IS NOT NULL AND node IS NOT NULL").groupBy("node").agg(F.min("match.verdict").alias("verdict"))
+    found = verdicts.where("verdict IS NOT NULL AND node IS NOT NULL").groupBy("node").agg(F.min("verdict").alias("verdict"))
     found = materialize(found.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node")), "judged-addresses")
     decided = found.groupBy("component").agg(F.min("verdict").alias("inherited"))
     alone = found.where("component = node").select("node", "component")

@@ -3,17 +3,23 @@
 Each response gives a ``conversion`` record with the page's text and a
 ``metadata`` record with its title, link count, HTTP headers and digest. Both
 name the response in ``WARC-Refers-To``, and the metadata names the conversion.
-Records are written as ordinary WARC files.
+Records are written as web archives usually are: each record compressed by itself,
+so that readers can start at any of them.
 """
 
 from __future__ import annotations
 
+import gzip
 import html as markup
+import re
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
+
+from linecraft.sinks.outputs import inside, located
 
 #: What closes a record in a WARC file.
 RECORD_END = "\r\n\r\n"
@@ -37,18 +43,72 @@ def responses(pages: DataFrame) -> DataFrame:
     )
 
 
-@F.arrow_udf(StringType())
-def decoded(texts: pa.Array) -> pa.Array:
-    """Texts with all character references replaced in one pass; no-break spaces become plain ones."""
-    return pa.array([t and markup.unescape(t).replace("\xa0", " ") for t in texts.to_pylist()], pa.string())
+# A tag that starts a line of its own, and any tag. Neither reaches past the next "<", so unclosed ones cost nothing.
+_TAG = re.compile(r"<(?:(/?)([a-z][a-z0-9]*)\b[^<>]*|[^<>]*)>", re.IGNORECASE)
+_OWN_LINE = {"p", "div", "h1", "h2", "h3", "h4", "h5", "h6", "li", "tr", "ul", "ol", "table", "section", "article", "nav", "body", "html", "br"}
+_UNREAD = {name: re.compile(rf"</{name}\s*>", re.IGNORECASE) for name in ("script", "style", "head")}
+_TITLE, _TITLE_END = re.compile(r"<title\b[^<>]*>", re.IGNORECASE), re.compile("</title", re.IGNORECASE)
+_LINK = re.compile(r"<a\s[^<>]*href", re.IGNORECASE)
+_SPACE = " \t\n\v\f\r"
+
 
+def _decoded(text: str) -> str:
+    """``text`` with all character references replaced in one pass; no-break spaces become plain ones."""
+    return markup.unescape(text).replace("\xa0", " ")
 
-def html_text(html: Column) -> Column:
-    """Readable text of a page: no scripts, styles, comments or tags; a line for each block."""
-    text = F.regexp_replace(html, "(?is)<(script|style|head)\\b.*?</\\1\\s*>|<!--.*?-->", " ")
-    text = F.regexp_replace(text, "(?i)\\s*<(?:/?(?:p|div|h[1-6]|li|tr|ul|ol|table|section|article|nav|body|html)|br)\\b[^>]*>\\s*", "\n")
-    text = F.regexp_replace(text, "<[^>]*>", "")
-    return F.trim(F.regexp_replace(decoded(text), "\\s*\n\\s*", "\n"), F.lit(" \n"))
+
+def page_text(html: str) -> str:
+    """Readable text of a page: no scripts, styles, comments or tags; a line for each block.
+
+    The page is read once from start to end, whatever tags are left open.
+    """
+    out, at, ends = [], 0, dict.fromkeys([*_UNREAD, "!"], 0)
+
+    def end_of(kind: str, start: int) -> int:
+        """Where the comment or element that begins at ``start`` ends, or -1. What is missing once is missing for good."""
+        if ends[kind] >= 0:
+            found = html.find("-->", start) + 3 if kind == "!" else getattr(_UNREAD[kind].search(html, start), "end", int)()
+            ends[kind] = found if found > start else -1
+        return ends[kind]
+
+    while (start := html.find("<", at)) >= 0:
+        out.append(html[at:start])
+        if html.startswith("<!--", start) and (end := end_of("!", start + 4)) > 0:
+            out.append(" ")
+            at = end
+            continue
+        tag = _TAG.match(html, start)
+        if not tag:
+            out.append("<")
+            at = start + 1
+            continue
+        name, at = (tag[2] or "").lower(), tag.end()
+        if name in _UNREAD and not tag[1] and (end := end_of(name, at)) > 0:
+            out.append(" ")
+            at = end
+        elif name in _OWN_LINE:
+            out.append("\n")
+    out.append(html[at:])
+    lines = (line.strip(_SPACE) for line in _decoded("".join(out)).split("\n"))
+    return "\n".join([line for line in lines if line])
+
+
+def page_title(html: str) -> str:
+    """The page's title on one line; empty if it has none."""
+    start = _TITLE.search(html)
+    end = start and _TITLE_END.search(html, start.end())
+    return " ".join(_decoded(html[start.end() : end.start()]).split()) if end else ""
+
+
+_PARTS = StructType([StructField("text", StringType()), StructField("title", StringType()), StructField("links", IntegerType())])
+
+
+@F.arrow_udf(_PARTS)
+def page_parts(html: pa.Array) -> pa.Array:
+    """Text, title and number of links of each page."""
+    pages = html.to_pylist()
+    columns = [[page_text(p) for p in pages], [page_title(p) for p in pages], [len(_LINK.findall(p)) for p in pages]]
+    return pa.StructArray.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.string(), pa.int32()))], ["text", "title", "links"])
 
 
 def _digest(block: Column) -> Column:
@@ -62,7 +122,8 @@ def derive(responses: DataFrame, created: str) -> DataFrame:
     source_id``. Returns ``source_id, type, record_id, refers_to, target_uri,
     source_date, source_digest, content_type, digest, length, block``;
     ``created`` (as 2026-01-31T00:00:00Z) dates the new records. A null body is
-    empty; null headers, dates and addresses are left out of the records.
+    empty; null headers, dates and addresses are left out of the records. Repeated
+    responses give repeated records; an empty table gives none. Other columns are not read.
     """
     body = F.coalesce("body", F.lit(""))
     source = responses.select(
@@ -72,15 +133,13 @@ def derive(responses: DataFrame, created: str) -> DataFrame:
         F.col("date").alias("source_date"),
         "http_headers",
         _digest(body).alias("source_digest"),
-        F.trim(F.regexp_replace(decoded(F.regexp_extract(body, "(?is)<title\\b[^>]*>(.*?)</title", 1)), "\\s+", " ")).alias("title"),
-        F.regexp_count(body, F.lit("(?i)<a\\s[^>]*href")).alias("links"),
-        html_text(body).alias("text"),
+        page_parts(body).alias("page"),
         record_id(F.col("record_id"), F.lit("conversion")).alias("conversion_id"),
     )
     fields = F.concat_ws(
         "\r\n",
-        F.concat(F.lit("title: "), "title"),
-        F.concat(F.lit("outlinks: "), F.col("links").cast("string")),
+        F.concat(F.lit("title: "), "page.title"),
+        F.concat(F.lit("outlinks: "), F.col("page.links").cast("string")),
         F.concat(F.lit("converted-to: "), "conversion_id"),
         F.concat(F.lit("source-payload-digest: "), "source_digest"),
         F.regexp_replace(F.regexp_replace("http_headers", "[\r\n]+$", ""), "(?m)^", "source-http-header: "),
@@ -89,7 +148,7 @@ def derive(responses: DataFrame, created: str) -> DataFrame:
         F.struct(F.lit("metadata").alias("type"), record_id("refers_to", F.lit("metadata")).alias("record_id"),
                  F.lit("application/warc-fields").alias("content_type"), fields.alias("block")),
         F.struct(F.lit("conversion").alias("type"), F.col("conversion_id").alias("record_id"),
-                 F.lit("text/plain; charset=utf-8").alias("content_type"), F.col("text").alias("block")),
+                 F.lit("text/plain; charset=utf-8").alias("content_type"), F.col("page.text").alias("block")),
     )
     rows = source.select("source_id", "refers_to", "target_uri", "source_date", "source_digest", F.inline(kinds))
     return rows.select(
@@ -98,8 +157,28 @@ def derive(responses: DataFrame, created: str) -> DataFrame:
     )
 
 
-def write_warc(records: DataFrame, path: str, compression: str = "gzip") -> None:
-    """Write derived records as WARC 1.1 files in the folder ``path``, compressed as web archives usually are."""
+def _members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each record compressed by itself, cut so that a zero byte after each row joins the rows again.
+
+    The text writer ends every row with a separator. A compressed record ends with its length, whose
+    highest byte is zero below 16 MiB; a longer one goes on in the next row, up to a zero byte there.
+    """
+    left = b""
+    for batch in batches:
+        rows = []
+        for record in batch.column("record").to_pylist():
+            left += gzip.compress(record.encode(), mtime=0)
+            if left[-1] == 0:
+                rows.append(left[:-1])
+                left = b""
+        yield pa.RecordBatch.from_arrays([pa.array(rows, pa.binary())], ["value"])
+    if left:
+        # An empty member is allowed anywhere and ends with a zero byte.
+        yield pa.RecordBatch.from_arrays([pa.array([left + gzip.compress(b"", mtime=0)[:-1]], pa.binary())], ["value"])
+
+
+def write_warc(records: DataFrame, path: str) -> None:
+    """Write derived records as WARC 1.1 files (``.warc.gz``) in the new folder ``path``, each record a gzip member."""
     headers = [
         ("WARC-Type", "type"), ("WARC-Record-ID", "record_id"), ("WARC-Date", "created"), ("WARC-Target-URI", "target_uri"),
         ("WARC-Refers-To", "refers_to"), ("WARC-Refers-To-Target-URI", "target_uri"), ("WARC-Refers-To-Date", "source_date"),
@@ -107,5 +186,10 @@ def write_warc(records: DataFrame, path: str, compression: str = "gzip") -> None
     ]
     # Null values leave their header out.
     lines = [F.concat(F.lit(f"{name}: "), F.col(column).cast("string")) for name, column in headers]
-    record = F.concat(F.concat_ws("\r\n", F.lit("WARC/1.1"), *lines), F.lit(RECORD_END), "block")
-    records.select(record.alias("value")).write.option("lineSep", RECORD_END).text(path, compression=compression)
+    record = F.concat(F.concat_ws("\r\n", F.lit("WARC/1.1"), *lines), F.lit("\r\n\r\n"), "block", F.lit(RECORD_END))
+    members = records.select(record.alias("record")).mapInArrow(_members, "value binary")
+    members.select(F.col("value").cast("string")).write.option("lineSep", "\0").text(path)
+    folder, system = located(path)
+    for name in [s.getPath().getName() for s in system.listStatus(folder)]:
+        if name.endswith(".txt"):
+            system.rename(inside(folder, name), inside(folder, f"{name.removesuffix('.txt')}.warc.gz"))

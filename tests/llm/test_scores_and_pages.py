@@ -1,8 +1,8 @@
 """Classifiers on held-out documents, page filters and web records, on small made-up rows."""
 
-import gzip
 import os
 import random
+import zlib
 
 import numpy as np
 import pyarrow as pa
@@ -96,6 +96,17 @@ def test_redirects_without_stored_pages_and_relative_links(spark):
     assert got == dict.fromkeys((1, 2, 3, 4, 5, 7), "block") | {6: "allow", 8: "allow"}
 
 
+def test_only_immediate_refreshes_make_aliases_and_case_does_not_matter(spark):
+    heads = ['<META HTTP-EQUIV="Refresh" CONTENT="0; URL=http://bad.net/">', '<LINK REL="CANONICAL" HREF="http://bad.net/">',
+             '<meta content="0;url=http://bad.net/" http-equiv=refresh>', "<meta http-equiv='refresh' content='0.0, url=http://bad.net/'>",
+             '<meta http-equiv="refresh" content="900; url=http://bad.net/">', '<meta http-equiv="refresh" content="30">',
+             '<meta name="description" content="0; url=http://bad.net/ refresh">', "<link rel=canonical" * 20_000]
+    pages = spark.createDataFrame([(i, f"http://p{i}.info/", h) for i, h in enumerate(heads)], "page_id bigint, url string, html string")
+    got = {r.page_id: r.verdict for r in url_filter.judge_pages(pages.unionByName(pages), [("block", "bad.net", "/")]).collect()}
+    assert got == {i: "block" if i < 4 else "allow" for i in range(len(heads))}
+    assert url_filter.judge_pages(pages.limit(0), [("block", "bad.net", "/")]).count() == 0
+
+
 def test_web_records_are_linked_and_written(spark, tmp_path):
     page = "<html><head><title>T &amp; x</title></head><body><script>a<b</script><p>One <b>two</b><p>é &lt;3</body></html>"
     pages = spark.createDataFrame([(1, "http://a.org/", page), (2, None, None)], "page_id bigint, url string, html string")
@@ -106,13 +117,39 @@ def test_web_records_are_linked_and_written(spark, tmp_path):
     assert len(rows) == 4 and rows[2, "conversion"].block == ""
     warc.write_warc(records.coalesce(1), f"file://{tmp_path}/warc")
     (part,) = [p for p in os.listdir(f"{tmp_path}/warc") if p.startswith("part-")]
-    content, found = gzip.open(f"{tmp_path}/warc/{part}").read(), 0
-    while content:
-        head, _, rest = content.partition(b"\r\n\r\n")
+    assert part.endswith(".warc.gz")
+    with open(f"{tmp_path}/warc/{part}", "rb") as archive:
+        found = members(archive.read())
+    assert len(found) == 4
+    for record in found:
+        head, _, rest = record.partition(b"\r\n\r\n")
         length = int(head.rpartition(b"Content-Length: ")[2])
-        assert head.startswith(b"WARC/1.1\r\n") and rest[length : length + 4] == b"\r\n\r\n"
-        content, found = rest[length + 4 :], found + 1
-    assert found == 4
+        assert head.startswith(b"WARC/1.1\r\n") and rest[length:] == b"\r\n\r\n"
+
+
+def members(content):
+    """The parts of a gzip file that are compressed by themselves."""
+    found = []
+    while content:
+        reader = zlib.decompressobj(31)
+        found.append(reader.decompress(content))
+        content = reader.unused_data
+    return found
+
+
+def test_records_of_any_length_are_members_of_their_own():
+    # The longest one is above the length whose highest byte is zero.
+    texts = ["a", "é" * 9, "b" * (1 << 24), "c", "d" * (1 << 24)]
+    batch = pa.RecordBatch.from_arrays([pa.array(texts, pa.large_string())], ["record"])
+    rows = [r for b in warc._members(iter([batch])) for r in b.column("value").to_pylist()]
+    assert members(b"".join(r + b"\0" for r in rows)) == [*(t.encode() for t in texts), b""]
+
+
+def test_page_text_takes_little_time_for_odd_pages():
+    pages = [" " * 1_000_000, "a" + "\n " * 500_000, "<p" * 300_000, "<script>" * 100_000, "<!--" * 200_000, "<title>" * 100_000, "<a " * 300_000, "<" * 500_000]
+    for page in pages:
+        assert len(warc.page_text(page)) <= len(page) and warc.page_title(page) == ""
+    assert warc.page_text("a<!-- <p> -->b <SCRIPT>x</p></script >c<br/>d<!-- e <i>f</i>\r\n \t<p class='x'>  g < h") == "a b  c\nd<!-- e f\ng < h"
 
 
 def test_character_references_are_decoded_once(spark):
