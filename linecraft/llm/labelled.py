@@ -17,8 +17,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int) -
     """About ``rows`` labelled documents at most: ``doc_id, text, label`` (0 or 1).
 
     The sample is a share of the hash range of ``doc_id``, the same at each
-    run. Null labels and ids are left out; of repeated labels one is used, and
-    of documents with equal texts one.
+    run. Null labels and ids are left out; of repeated labels the lower one is used,
+    and of documents with equal texts the first by id.
     """
     known = labels.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col(label).cast("int").alias("label")).where(
         "doc_id IS NOT NULL AND label IS NOT NULL"
@@ -28,4 +28,5 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int) -
     chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     sample = texts.join(broadcast_if_small(chosen), "doc_id")
-    return materialize(sample.dropDuplicates(["text"]), "labelled")
+    first = sample.groupBy("text").agg(F.min(F.struct("doc_id", "label")).alias("first"))
+    return materialize(first.select("first.doc_id", "text", "first.label"), "labelled")

@@ -29,10 +29,8 @@ from linecraft.llm.near_duplicates import shingle_sets, smallest_hashes
 
 #: Labelled documents used to learn the lexicon and the weights, at most about.
 SAMPLE_ROWS = 8_000
-#: Terms in a lexicon, at most; the ones with the strongest evidence stay.
-MAX_TERMS = 1_000
-#: Shortest learned word beginning, and shortest word or beginning in which one edit is tolerated.
-SHORTEST_STEM, SHORTEST_FUZZY = 4, 5
+#: Shortest and longest learned word beginning, and shortest word or beginning in which one edit is tolerated. Whole words have any length.
+SHORTEST_STEM, LONGEST_STEM, SHORTEST_FUZZY = 4, 24, 5
 #: Evidence that a term needs: chance gives as much to one term in e to this power.
 LEAST_EVIDENCE = 12
 #: Characters on each side of a hit that make its context.
@@ -220,12 +218,13 @@ def _fit_weights(features: np.ndarray, labels: np.ndarray) -> np.ndarray:
 
 
 def _beginnings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Distinct words of each text, and their beginnings."""
+    """Distinct whole words of each text, and their beginnings."""
     for batch in slices(batches):
         found = []
         for text in pc.utf8_lower(batch.column("text")).to_pylist():
             words = set(re.findall(r"[^\W_]+", text))
-            found.append(sorted({(w + END)[:n] for w in words for n in range(SHORTEST_STEM, min(len(w), 24) + 2)}))
+            stems = {w[:n] for w in words for n in range(SHORTEST_STEM, min(len(w), LONGEST_STEM) + 1)}
+            found.append(sorted(stems.union(w + END for w in words)))
         yield pa.RecordBatch.from_arrays([batch.column("label"), pa.array(found, pa.list_(pa.string()))], ["label", "terms"])
 
 
@@ -247,7 +246,8 @@ def learn_terms(sample: DataFrame) -> list[str]:
 
     A term's evidence is the number of toxic documents that hold it, with near
     copies of one document counted once, so that the other words of a document
-    that was copied often don't look toxic.
+    that was copied often don't look toxic. Every term with enough evidence is
+    kept; the size of the sample bounds how many there are.
     """
     counts = sample.agg(F.count("*"), F.sum("label")).first()
     if not counts[0] or not counts[1] or counts[1] == counts[0]:
@@ -261,7 +261,7 @@ def learn_terms(sample: DataFrame) -> list[str]:
         .agg(F.sum("label").alias("toxic"), F.count("*").alias("total"))
     )
     pure = terms.where((F.col("toxic") >= 0.9 * F.col("total")) & (F.col("toxic") >= least))
-    found = {r["term"]: (r["toxic"], r["total"]) for r in pure.orderBy(F.desc("toxic"), "term").limit(100 * MAX_TERMS).collect()}
+    found = {r["term"]: (r["toxic"], r["total"]) for r in pure.collect()}
     shared = sample.sparkSession.sparkContext.broadcast(frozenset(found))
     seen: dict[str, set[int]] = defaultdict(set)
     evidence: Counter[str] = Counter()
@@ -276,7 +276,7 @@ def learn_terms(sample: DataFrame) -> list[str]:
         if not any(term[:n] in found for n in range(SHORTEST_STEM, len(term))):
             # The longest form that holds for the same documents: a whole word if all agree.
             chosen.append(max((t for t in found if t.startswith(term) and found[t] == found[term]), key=len))
-    return sorted(sorted(chosen, key=lambda t: -evidence[t])[:MAX_TERMS])
+    return sorted(chosen)
 
 
 def _with_features(lexicon):
@@ -328,7 +328,8 @@ def score(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
     """``docs`` with a column ``toxicity``, the probability that ``text`` is toxic.
 
     All columns and rows stay; one named ``toxicity`` is replaced. Null and
-    empty texts have the score of a text without hits.
+    empty texts have the score of a text without hits. Texts are read in full,
+    however long; an empty table gives an empty one.
     """
     docs = docs.drop("toxicity")
     shared = docs.sparkSession.sparkContext.broadcast(lexicon)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from linecraft.llm import quality, queries, toxicity, url_filter, warc
 from linecraft.llm.components import connected_components
+from linecraft.llm.labelled import labelled_sample
 
 
 def test_lexicon_tolerates_one_edit_in_long_words():
@@ -36,11 +37,31 @@ def test_lexicon_reads_signs_beginnings_and_long_quotations():
     assert lexicon.features(pa.array(texts))[:, 2].tolist() == [1, 1, 0, 0, 0]
 
 
-def test_held_out_labels(spark, sf001):
-    labels = spark.read.parquet(os.path.join(sf001, "labels.parquet"))
-    for job, label, least in ((queries.toxicity_scores, "toxic", 0.9), (queries.quality_scores, "quality", 0.95)):
-        scored = job(spark, sf001).join(labels, "doc_id").where("held_out")
-        assert scored.agg(F.avg((F.col("predicted") == F.col(label)).cast("int"))).first()[0] >= least
+def test_held_out_labels(spark):
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    labels = spark.read.parquet(os.path.join(tables, "labels.parquet"))
+    for job, label in ((queries.toxicity_scores, "toxic"), (queries.quality_scores, "quality")):
+        scored = job(spark, tables).join(labels, "doc_id").where("held_out")
+        right, called, marked = (scored.where(c).count() for c in (f"predicted = 1 AND {label} = 1", "predicted = 1", f"{label} = 1"))
+        # A classifier that calls everything, or nothing, fails one of these.
+        assert right >= 0.95 * called > 0 and right >= 0.8 * marked
+
+
+def test_sample_takes_the_same_label_for_equal_texts(spark):
+    docs = spark.createDataFrame([(i, "same" if i % 3 else str(i), "x") for i in range(60)], "doc_id bigint, text string, label string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(60)] + [(5, None), (None, 1)], "doc_id bigint, toxic int")
+    rows = {r.text: (r.doc_id, r.label) for r in labelled_sample(docs.repartition(7), labels, "toxic", 1000).collect()}
+    assert rows == {"same": (1, 1)} | {str(i): (i, i % 2) for i in range(0, 60, 3)}
+
+
+def test_every_term_with_evidence_is_learned(spark):
+    # Made-up terms: 1,200 of them, one very long and one of two letters.
+    terms = ["".join(chr(97 + (i * k) % 26) for k in (1, 3, 5, 7, 11)) + str(i) for i in range(1200)] + ["z" * 40, "qx"]
+    rng = random.Random(6)
+    noise = [f"n{rng.randrange(400)}" for _ in range(4000)]
+    rows = [(" ".join(rng.sample(terms, 600) + rng.choices(noise, k=40)), 1) for _ in range(48)] + [(" ".join(rng.choices(noise, k=40)), 0) for _ in range(400)]
+    lexicon = toxicity.learn_terms(spark.createDataFrame(rows, "text string, label int"))
+    assert all(any(t == w + toxicity.END or (not t.endswith(toxicity.END) and w.startswith(t)) for t in lexicon) for w in terms)
 
 
 def test_classifiers_without_labels_or_documents(spark):
