@@ -12,11 +12,12 @@ is the line's observed place in the written files.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linecraft.functions import field, parse_long, positional_fields
-from linecraft.operators import checked_sum, descending, last_per_key, materialize, require_fields, with_band, with_long_key
+from linecraft.operators import checked_sum, descending, join_names, last_per_key, materialize, require_fields, with_band, with_long_key
+from linecraft.operators.ranking import value_places
 from linecraft.session import fresh_folder
 from linecraft.sinks import write_banded_lines, write_sorted_lines, write_table
 from linecraft.sources import SCORES, file_order, read_numbered_lines, read_table, table_path
@@ -239,3 +240,34 @@ def exam_score_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.min("sort_key").alias("min_score"),
         F.max("sort_key").alias("max_score"),
     )
+
+
+# A score label whose parts are all numbers.
+NUMBERED_LABEL = r"^T([0-9]+)-([0-9]+)-([0-9]+)\z"
+
+
+def exam_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each student stands in every exam, next to their standing in the exam before.
+
+    ``(term, exam, student, score, share_below, prev_share_below)``: the share of
+    all students of the exam with a lower score. A student's last line for an
+    exam counts; labels of another shape are left out, and a malformed score
+    fails the job.
+    """
+    kept = valid_scores(score_lines(spark, tables_dir, "line_id", "file_path", "line_no"))
+    part = {name: F.regexp_extract("label", NUMBERED_LABEL, i + 1) for i, name in enumerate(("term", "exam", "student"))}
+    sat = kept.where(F.col("sort_key").isNotNull() & F.col("label").rlike(NUMBERED_LABEL)).select(
+        part["term"].try_cast("bigint").alias("term"), part["exam"].try_cast("bigint").alias("exam"), part["student"].alias("student"),
+        "sort_key", "file_path", "line_no", "line_id",
+    ).where("term IS NOT NULL AND exam IS NOT NULL")
+    last = last_per_key(sat, ["term", "exam", "student"], ["sort_key"], F.struct("file_path", "line_no", "line_id"))
+    last = materialize(last.withColumn("_exam", F.concat_ws("-", "term", "exam")), "exam-scores")
+    places = value_places(last, "_exam", "sort_key")
+    students = last.groupBy("_exam").agg(F.count(F.lit(1)).alias("_all"))
+    below = (F.col("_all") - F.col("place") + 1 - F.col("n")) / F.col("_all")
+    value = F.concat_ws(":", "_exam", "sort_key").alias("_value")
+    shares = materialize(places.join(students, "_exam").select(value, below.alias("share_below")), "shares")
+    before = F.lag("share_below").over(Window.partitionBy("student").orderBy("term", "exam"))
+    return join_names(last.withColumn("_value", value), shares, "_value").select(
+        "term", "exam", "student", F.col("sort_key").alias("score"), "share_below", before.alias("prev_share_below")
+    )
