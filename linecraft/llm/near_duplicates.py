@@ -130,12 +130,19 @@ def _not_linked_yet(placed: DataFrame, percent: int) -> DataFrame:
     Each bit of the parity sketches that differs needs a shingle of its own that
     only one of the sets has. Pairs with more such bits than the wanted similarity
     allows are left out inside the join, and no pair that is alike is lost.
+    Groups of a band are paired first, so members of one group never meet,
+    however many they are.
     """
-    x, y = placed.alias("x"), placed.alias("y")
+    own = placed.select("band", "group").distinct()
+    low, high = (own.withColumnRenamed("group", name) for name in ("low", "high"))
+    groups = materialize(low.join(high, "band").where("low < high"), "group-pairs")
+    x, y = (placed.join(groups.withColumnRenamed(name, "group"), ["band", "group"]) for name in ("low", "high"))
+    x, y = x.withColumnRenamed("group", "low").alias("x"), y.withColumnRenamed("group", "high").alias("y")
     both = F.col("x.n") + F.col("y.n")
     apart = sum(F.bit_count(F.col(f"x.p{i}").bitwiseXOR(F.col(f"y.p{i}"))) for i in range(PARITY_WORDS))
     alike = F.greatest(apart, F.abs(F.col("x.n") - F.col("y.n"))) * (100 + percent) <= both * (100 - percent)
-    pairs = x.join(y, (F.col("x.band") == F.col("y.band")) & (F.col("x.group") < F.col("y.group")) & alike)
+    same = [F.col(f"x.{c}") == F.col(f"y.{c}") for c in ("band", "low", "high")]
+    pairs = x.join(y, same[0] & same[1] & same[2] & alike)
     return pairs.select(F.col("x.first_id").alias("a"), F.col("y.first_id").alias("b")).distinct()
 
 
@@ -149,7 +156,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80, shingle: int = 5) -> Dat
     A-Z taken as a-z. A text of fewer than ``shingle`` words is one shingle.
     A text without words, a null text and a row without ``doc_id`` are linked
     with nothing and kept. Rows that share a ``doc_id`` are each judged by
-    their own text. Other columns are not read.
+    their own text. An empty table gives an empty one. Other columns are not read.
     """
     docs = docs.select(F.col("doc_id").cast("bigint"), "text")
     signed = materialize(
