@@ -55,8 +55,8 @@ def test_sample_takes_the_same_label_for_equal_texts(spark):
 
 
 def test_every_term_with_evidence_is_learned(spark):
-    # Made-up terms: 1,200 of them, one very long and one of two letters.
-    terms = ["".join(chr(97 + (i * k) % 26) for k in (1, 3, 5, 7, 11)) + str(i) for i in range(1200)] + ["z" * 40, "qx"]
+    # Made-up terms with beginnings of their own: 1,200 of them, one very long and one of two letters.
+    terms = [f"{chr(97 + i % 26)}{chr(97 + i // 26 % 26)}{chr(97 + i // 676)}kqrs" for i in range(1200)] + ["9" * 40, "qx"]
     rng = random.Random(6)
     noise = [f"n{rng.randrange(400)}" for _ in range(4000)]
     rows = [(" ".join(rng.sample(terms, 600) + rng.choices(noise, k=40)), 1) for _ in range(48)] + [(" ".join(rng.choices(noise, k=40)), 0) for _ in range(400)]
