@@ -10,6 +10,7 @@ a logistic model over the features gives the score.
 
 from __future__ import annotations
 
+import itertools
 import math
 import re
 from collections import Counter, defaultdict
@@ -271,11 +272,13 @@ def learn_terms(sample: DataFrame) -> list[str]:
             evidence[term] += seen[term].isdisjoint(row["marks"])
             seen[term].update(row["marks"])
     found = {t: n for t, n in found.items() if evidence[t] >= least}
-    chosen = []
-    for term in sorted(found):
+    chosen, forms = [], sorted(found)
+    for i, term in enumerate(forms):
         if not any(term[:n] in found for n in range(SHORTEST_STEM, len(term))):
-            # The longest form that holds for the same documents: a whole word if all agree.
-            chosen.append(max((t for t in found if t.startswith(term) and found[t] == found[term]), key=len))
+            # The longest form that holds for the same documents and leaves out no other form: a whole word if all agree.
+            longer = list(itertools.takewhile(lambda t: t.startswith(term), itertools.islice(forms, i, None)))
+            whole = [t for t in longer if found[t] == found[term] and all(o.startswith(t) or t.startswith(o) for o in longer)]
+            chosen.append(max(whole, key=len))
     return sorted(chosen)
 
 

@@ -64,6 +64,18 @@ def test_every_term_with_evidence_is_learned(spark):
     assert all(any(t == w + toxicity.END or (not t.endswith(toxicity.END) and w.startswith(t)) for t in lexicon) for w in terms)
 
 
+def test_words_that_begin_alike_are_all_learned(spark):
+    # Made-up words: three with a common beginning that occur in the same documents, and one that stands alone.
+    rng = random.Random(7)
+    noise = [f"n{i}" for i in range(400)]
+    words = ["zorblat", "zorblatty", "zorbling", "quexil"]
+    toxic = [rng.choices(noise, k=40) + words for _ in range(40)]
+    for text in toxic:
+        rng.shuffle(text)
+    rows = [(" ".join(t), 1) for t in toxic] + [(" ".join(rng.choices(noise, k=40)), 0) for _ in range(400)]
+    assert toxicity.learn_terms(spark.createDataFrame(rows, "text string, label int")) == ["quexil\n", "zorbl"]
+
+
 def test_classifiers_without_labels_or_documents(spark):
     docs = spark.createDataFrame([(1, "a b"), (2, None), (None, "")], "doc_id bigint, text string")
     labels = spark.createDataFrame([], "doc_id bigint, toxic int, quality int")
