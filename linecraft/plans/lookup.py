@@ -14,11 +14,12 @@ fields; the lenient job quarantines those lines instead.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linecraft.functions import compact_fields, fail_when, field, is_blank
 from linecraft.operators import BROADCAST_LIMIT_BYTES, current_values, enrich, join_names, materialize, usable_names
+from linecraft.operators.changes import value_changes
 from linecraft.session import fresh_folder
 from linecraft.sinks import write_sorted_lines, write_table
 from linecraft.sources import RECORDS, ROSTER, file_order, read_numbered_lines, read_table, table_path
@@ -222,13 +223,12 @@ def roster_name_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     ``(key, change_no, line_id, old_name, new_name, is_blank)``: one row per
     line whose name differs from that of the student's line before.
     """
-    in_order = Window.partitionBy("key").orderBy("file_path", "line_no", "line_id", "name")
-    lines = roster_entries(_roster(spark, tables_dir)).withColumn("old_name", F.lag("name").over(in_order))
-    return lines.where(F.col("old_name") != F.col("name")).select(
+    entries = roster_entries(_roster(spark, tables_dir))
+    return value_changes(entries, "key", "name", ["file_path", "line_no", "line_id", "name"]).select(
         "key",
-        F.row_number().over(in_order).cast("bigint").alias("change_no"),
+        "change_no",
         "line_id",
-        "old_name",
+        F.col("old_value").alias("old_name"),
         F.col("name").alias("new_name"),
         is_blank("name").alias("is_blank"),
     )

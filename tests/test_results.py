@@ -7,11 +7,13 @@ import tempfile
 from collections import Counter
 from datetime import date, datetime
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from linecraft.operators.changes import value_changes
 from linecraft.operators.ranking import value_places
-from linecraft.plans import audit, essays, lookup, refresh, results
+from linecraft.plans import audit, essays, fairness, lookup, refresh, results
 from linecraft.session import fresh_folder
 
 LINES = "line_id bigint, file_path string, line_no bigint, arrived_at timestamp, line string"
@@ -158,3 +160,42 @@ def test_bad_records_fail_their_run(spark, line, message):
     rows, names = ([(i, "/a", 1, datetime(2026, 4 + i, 1), text)] for i, text in ((0, line), (1, "5,Ed")))
     with pytest.raises(Exception, match=message):
         refresh.enriched_records_refresh(spark, folder(spark, roster_lines=names, exam_record_lines=rows))
+
+
+def test_changes_of_one_very_frequent_key(spark):
+    rng = random.Random(8)
+    rows = [("hot", i, rng.choice("ab")) for i in range(20_000)] + [("b", 1, "x"), ("b", 2, "x"), ("b", 3, "y"), ("c", 1, "z"), (None, 1, "z")]
+    expected, last, number = [], {}, Counter()
+    for key, at, value in rows:
+        if last.get(key, value) != value:
+            number[key] += 1
+            expected.append((key, at, last[key], value, number[key]))
+        last[key] = value
+    rng.shuffle(rows)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # so that the key spans several ranges
+    try:
+        changes = value_changes(spark.createDataFrame(rows, "key string, at int, value string"), "key", "value", ["at"])
+        assert sorted(tuple(r) for r in changes.select("key", "at", "old_value", "value", "change_no").collect()) == sorted(expected)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+@pytest.mark.parametrize("groups", [1, 3])
+def test_fair_scores_equal_a_direct_solution(spark, groups):
+    # Made-up results; with several groups, students of one never meet the subjects of another.
+    rng = random.Random(groups)
+    rows = [(f"s{i % 60}", f"{i % 60 % groups}-{rng.randrange(6)}", rng.randrange(101)) for i in range(500)] + [("once", "rare", 0)] + [("s1", "1-0", 90)] * 200
+    names = sorted({("student", r[0]) for r in rows} | {("subject", r[1]) for r in rows})
+    design = np.zeros((len(rows) + len(names), 1 + len(names)))
+    for i, (student, subject, _) in enumerate(rows):
+        design[i, [0, 1 + names.index(("student", student)), 1 + names.index(("subject", subject))]] = 1
+    design[len(rows) :, 1:] = np.eye(len(names))
+    best = np.linalg.lstsq(design, np.array([r[2] for r in rows] + [0] * len(names), float), rcond=None)[0]
+    got = fairness.fair_scores(spark.createDataFrame(rows, "student_number string, subject string, score bigint")).collect()
+    counts = Counter(("student", r[0]) for r in rows) + Counter(("subject", r[1]) for r in rows)
+    assert {(r.kind, r.name): r.n_results for r in got} == counts and len(got) == len(names)
+    assert [r.fair_score for r in sorted(got, key=lambda r: (r.kind, r.name))] == pytest.approx(best[0] + best[1:], rel=1e-6)
+
+
+def test_fair_scores_without_results(spark):
+    assert fairness.fair_scores(spark.createDataFrame([], "student_number string, subject string, score bigint")).count() == 0
