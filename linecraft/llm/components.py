@@ -2,8 +2,8 @@
 
 Each pass points the neighbours of every node at the smallest node next to it
 (first the larger neighbours, then the smaller ones) until the edges form stars
-around the smallest node of each component. Passes are joins and partial
-minima, so a node with very many edges is spread over tasks, and their number
+around the smallest node of each component. Passes are partial minima and joins
+that split the edges of a node with very many of them over tasks; their number
 grows with the logarithm of the component's size.
 """
 
@@ -12,22 +12,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linecraft.operators.joins import materialize
+from linecraft.operators.joins import materialize, skew_join
 
 
 def _smallest(edges: DataFrame) -> DataFrame:
     return edges.groupBy("a").agg(F.min("b").alias("least"))
 
 
+def _with_smallest(edges: DataFrame, least: DataFrame) -> DataFrame:
+    """Each edge with the ``least`` row of its node ``a``, which every node has."""
+    return skew_join(least, edges, "a", how="left")
+
+
 def _contract_larger(edges: DataFrame) -> DataFrame:
     both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
     least = _smallest(both).withColumn("least", F.least("a", "least"))
-    return both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
+    return _with_smallest(both, least).where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
 
 
 def _contract_smaller(edges: DataFrame) -> DataFrame:
     least = _smallest(edges)
-    moved = edges.join(least, "a").where("b != least").select(F.col("b").alias("a"), F.col("least").alias("b"))
+    moved = _with_smallest(edges, least).where("b != least").select(F.col("b").alias("a"), F.col("least").alias("b"))
     return moved.unionByName(least.withColumnRenamed("least", "b")).distinct()
 
 

@@ -9,8 +9,10 @@ are compared: documents that share a band are candidates.
 Links decide components, so a group of similar documents needs no comparison of
 all its pairs. Every document of a band is first compared with the band's
 smallest member. Only documents of a band that are then still in different
-components can add links, and of these only pairs whose parity sketches leave it
-possible are compared. Documents with equal sets are one class with one signature.
+components can add links: those outside the band's largest component are tried on
+all its documents, and pairs are compared whose parity sketches leave it possible.
+Documents with equal sets are one class with one signature. The rows of a band or
+a smallest member that very many documents share are split over tasks.
 """
 
 from __future__ import annotations
@@ -26,12 +28,14 @@ from pyspark.sql import functions as F
 
 from linecraft.llm.components import connected_components
 from linecraft.llm.hashing import blocks, mix, slices, windows, words
-from linecraft.operators.joins import broadcast_if_small, materialize
+from linecraft.operators.joins import broadcast_if_small, hot_keys, materialize, split_hot_rows
 
 #: Values in a band, and bands. A pair of similarity 0.8 is missed with a chance of 5e-4, one of 0.85 with 2e-6.
 ROWS, BANDS = 8, 42
 #: 64-bit words of the parity sketch that bounds how many shingles two sets don't share.
 PARITY_WORDS = 8
+#: A band is split over tasks from this share of all rows on; a document has a row in each of its bands.
+HOT_SHARE = 0.1 / BANDS
 
 
 @cache
@@ -112,31 +116,51 @@ def _sets(size: int):
     return run
 
 
+def _split(small: DataFrame, large: DataFrame, key: str, hot: dict, copy_large: bool = True) -> tuple[DataFrame, DataFrame]:
+    """Both sides with a ``_cell`` to join on besides ``key``, so that each ``hot`` key is spread over tasks."""
+    if not hot:
+        return small.withColumn("_cell", F.lit(0)), large.withColumn("_cell", F.lit(0))
+    cells = int(large.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return split_hot_rows(small, large, key, hot, cells, copy_large)
+
+
+def _with_band(bands: DataFrame, rows: DataFrame, hot: dict) -> DataFrame:
+    """``rows`` of the bands in ``bands``, which has one row a band, with its columns."""
+    bands, rows = _split(bands, rows, "band", hot, copy_large=False)
+    return rows.join(bands, ["band", "_cell"]).drop("_cell")
+
+
 def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """``pairs`` (``a``, ``b``) with the sizes of their sets' intersection and union."""
+    """``pairs`` (``a``, ``b``) with the sizes of their sets' intersection and union; very many can share a ``b``."""
+    pairs = materialize(pairs, "pairs")
     left = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("_a"))
     right = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("_b"))
+    right, pairs = _split(right, pairs, "b", hot_keys(pairs, "b", HOT_SHARE), copy_large=False)
     shared = F.size(F.array_intersect("_a", "_b"))
     return (
         pairs.join(left, "a")
-        .join(right, "b")
+        .join(right, ["b", "_cell"])
         .select("a", "b", shared.alias("shared"), (F.size("_a") + F.size("_b") - shared).alias("total"))
     )
 
 
-def _not_linked_yet(placed: DataFrame, percent: int) -> DataFrame:
+def _not_linked_yet(placed: DataFrame, percent: int, hot: dict) -> DataFrame:
     """Pairs (``a``, ``b``) that share a band, lie in different groups and can be alike enough.
 
-    Each bit of the parity sketches that differs needs a shingle of its own that
-    only one of the sets has. Pairs with more such bits than the wanted similarity
-    allows are left out inside the join, and no pair that is alike is lost.
+    One document of such a pair lies outside the band's largest group (``main``),
+    so the members of that group aren't tried on each other. Each bit of the parity
+    sketches that differs needs a shingle of its own that only one of the sets has.
+    Pairs with more such bits than the wanted similarity allows are left out inside
+    the join, and no pair that is alike is lost.
     """
-    x, y = placed.alias("x"), placed.alias("y")
     both = F.col("x.n") + F.col("y.n")
     apart = sum(F.bit_count(F.col(f"x.p{i}").bitwiseXOR(F.col(f"y.p{i}"))) for i in range(PARITY_WORDS))
     alike = F.greatest(apart, F.abs(F.col("x.n") - F.col("y.n"))) * (100 + percent) <= both * (100 - percent)
-    pairs = x.join(y, (F.col("x.band") == F.col("y.band")) & (F.col("x.group") < F.col("y.group")) & alike)
-    return pairs.select(F.col("x.first_id").alias("a"), F.col("y.first_id").alias("b")).distinct()
+    once = (F.col("y.group") == F.col("y.main")) | (F.col("x.group") < F.col("y.group"))
+    x, y = _split(placed.where("group != main"), placed, "band", hot)
+    same = (F.col("x.band") == F.col("y.band")) & (F.col("x._cell") == F.col("y._cell")) & (F.col("x.group") != F.col("y.group"))
+    pairs = x.alias("x").join(y.alias("y"), same & once & alike)
+    return pairs.select(F.greatest("x.first_id", "y.first_id").alias("a"), F.least("x.first_id", "y.first_id").alias("b")).distinct()
 
 
 def near_duplicates(docs: DataFrame, percent: int = 80, shingle: int = 5) -> DataFrame:
@@ -163,7 +187,8 @@ def near_duplicates(docs: DataFrame, percent: int = 80, shingle: int = 5) -> Dat
     )
     banded = classes.select("first_id", "n", F.explode("bands").alias("band"))
     centres = banded.groupBy("band").agg(F.min("first_id").alias("centre"), F.count("*").alias("_n")).where("_n > 1")
-    members = materialize(banded.join(centres.drop("_n"), "band"), "band-members")
+    hot = hot_keys(banded, "band", HOT_SHARE)
+    members = materialize(_with_band(centres.drop("_n"), banded, hot), "band-members")
     needed = members.select(F.col("first_id").alias("doc_id")).distinct()
     sets = materialize(
         docs.join(broadcast_if_small(needed), "doc_id", "left_semi").mapInArrow(_sets(shingle), "doc_id bigint, shingles array<bigint>, parity array<bigint>"),
@@ -180,10 +205,11 @@ def near_duplicates(docs: DataFrame, percent: int = 80, shingle: int = 5) -> Dat
     groups = connected_components(linked(to_centre).select("a", "b"))
     placed = members.select("band", "first_id").join(groups.withColumnRenamed("node", "first_id"), "first_id", "left")
     placed = placed.select("band", "first_id", F.coalesce("component", "first_id").alias("group"))
-    apart = placed.groupBy("band").agg(F.min("group").alias("_low"), F.max("group").alias("_high")).where("_low != _high")
+    sizes = placed.groupBy("band", "group").agg(F.struct(F.count("*").alias("n"), "group").alias("size"))
+    apart = sizes.groupBy("band").agg(F.max("size").alias("most"), F.count("*").alias("groups")).where("groups > 1")
     parities = sets.select(F.col("doc_id").alias("first_id"), F.size("shingles").alias("n"), *[F.get("parity", F.lit(i)).alias(f"p{i}") for i in range(PARITY_WORDS)])
-    placed = materialize(placed.join(apart.select("band"), "band").join(parities, "first_id"), "crowded-bands")
-    rest = _not_linked_yet(placed, percent)
+    placed = materialize(_with_band(apart.select("band", F.col("most.group").alias("main")), placed, hot).join(parities, "first_id"), "crowded-bands")
+    rest = _not_linked_yet(placed, percent, hot)
     more = linked(_compared(rest, sets)).select("a", "b")
     groups = connected_components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more))
     named = classes.select("class", "first_id").join(groups.withColumnRenamed("node", "first_id"), "first_id", "left")
