@@ -151,9 +151,11 @@ def _search(part, keep_text: bool):
 def _parts(benchmark: DataFrame, part_bytes: int) -> Iterator:
     """The benchmark's passages, broadcast in parts of bounded size."""
     items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text").where("text IS NOT NULL")
+    items = materialize(items.distinct(), "benchmark-items")
     parts = max(1, -(-measured_bytes(items) // part_bytes))
     for part in range(parts):
-        rows = items.where(F.pmod(F.xxhash64("text"), F.lit(parts)) == part).collect()
+        # Copies of one text under many ids are dealt to all parts.
+        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).collect()
         passages = Passages([r["item_id"] for r in rows], [r["text"] for r in rows])
         yield part == parts - 1, benchmark.sparkSession.sparkContext.broadcast(passages)
 
@@ -178,6 +180,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, part_bytes: int = P
         clean = clean.mapInArrow(without(part), docs.schema)
         if not last:
             clean = materialize(clean, "clean-documents")
+            part.destroy()
     return clean
 
 
@@ -198,4 +201,5 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, part_bytes: int =
         found = found.mapInArrow(_search(part, not last), schema)
         if not last:
             found = materialize(found, "passages")
+            part.destroy()
     return found
