@@ -10,6 +10,7 @@ encoded once per worker. The ids equal those of the whole text.
 from __future__ import annotations
 
 import os
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,8 @@ from linecraft.llm.hashing import blocks, piece_codes, text_bytes
 
 #: A worker forgets its pieces beyond this many ids, which bounds its memory.
 REMEMBERED_IDS = 12_000_000
+#: Pieces encoded at a time: the tokenizer's own results take far more memory than their ids.
+ENCODED_PIECES = 4096
 
 _SPACE, _ALNUM, _MARK, _PLAIN = (np.zeros(256, bool) for _ in range(4))
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -61,9 +64,13 @@ class Encoder:
         self._ids = np.zeros(0, np.uint32)
 
     def _learn(self, codes: np.ndarray, pieces: list[str]) -> None:
-        found = [x.ids for x in self._tokenizer.encode_batch(pieces, add_special_tokens=False)]
-        lengths = np.fromiter(map(len, found), np.int64, len(found))
-        ids = np.fromiter((i for x in found for i in x), np.uint32, int(lengths.sum()))
+        ids, lengths = [], []
+        for at in range(0, len(pieces), ENCODED_PIECES):
+            encoded = self._tokenizer.encode_batch_fast(pieces[at : at + ENCODED_PIECES], add_special_tokens=False)
+            found = [x.ids for x in encoded]
+            lengths.append(np.fromiter(map(len, found), np.int64, len(found)))
+            ids.append(np.fromiter(chain.from_iterable(found), np.uint32, int(lengths[-1].sum())))
+        ids, lengths = np.concatenate(ids), np.concatenate(lengths)
         starts = len(self._ids) + np.cumsum(lengths) - lengths
         at = np.searchsorted(self._codes, codes)
         self._codes = np.insert(self._codes, at, codes)
