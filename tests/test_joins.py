@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from linecraft.operators import join_pairs, join_tagged
 from linecraft.operators.joins import enrich, hot_keys, skew_join, split_hot_rows
+from linecraft.plans.joins import line_pairs
 
 
 @pytest.fixture(scope="module")
@@ -47,6 +48,13 @@ def test_pairs_equal_plain_join(sides):
     assert sum(_pairs(split).values()) == 2 * 400 + 2 + 1 + 1
 
 
+def test_line_pairs_of_sides_with_different_columns(sides):
+    left, right = sides
+    numbered = left.select("line", F.monotonically_increasing_id().alias("pos"))
+    plain = _pairs(join_pairs(left, right.where("key IS NOT NULL")))
+    assert _pairs(line_pairs(numbered, right.where("key IS NOT NULL").select("line"))) == plain
+
+
 def test_salted_hot_keys_equal_plain_join(sides):
     left, right = sides
     lhs = left.withColumnRenamed("line", "left_line")
