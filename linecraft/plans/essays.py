@@ -52,16 +52,27 @@ def essay_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
     return keywords(read_table(spark, tables_dir, ESSAYS, ["file_path", "line"]))
 
 
+def line_words(lines: DataFrame) -> DataFrame:
+    """``(file_path, line_no, word, cnt)``: occurrences of each word in each row, counted within the row."""
+    found = F.array_sort(F.transform(F.regexp_extract_all("line", F.lit(WORD), F.lit(0)), F.lower))
+    words = lines.select("file_path", "line_no", found.alias("words"), F.size(found).alias("n"))
+    places = F.when(F.col("n") > 0, F.sequence(F.lit(0), F.col("n") - 1))
+    first = F.filter(places, lambda i: (i == 0) | (F.get("words", i) != F.get("words", i - 1)))
+    counted = F.transform("first", lambda at, k: F.struct(
+        F.get("words", at).alias("word"), (F.coalesce(F.get("first", k + 1), F.col("n")) - at).cast("bigint").alias("cnt")))
+    return words.withColumn("first", first).select("file_path", "line_no", F.inline(counted))
+
+
 def write_search_index(lines: DataFrame, output: str, inputs: tuple[str, ...] = ()) -> None:
     """Write ``(word, file_path, cnt, line_nos)`` for each word and file that holds it.
 
     The rows are written in ranges of words, each file sorted, so a reader that
     filters on ``word`` skips all files, and all parts of files, whose range
-    doesn't hold it. Occurrences are counted per line first, so a common word
-    is spread over many tasks until only its line numbers are left.
+    doesn't hold it. Words are counted within their line, so a task that reads
+    lines holds no table of their words; each word of a file is then gathered by one task.
     """
-    hits = word_counts(lines, "file_path", "line_no").groupBy("word", "file_path").agg(
-        F.sum("cnt").alias("cnt"), F.sort_array(F.collect_list("line_no")).alias("line_nos")
+    hits = line_words(lines).repartition("word", "file_path").groupBy("word", "file_path").agg(
+        F.sum("cnt").alias("cnt"), F.sort_array(F.collect_set("line_no")).alias("line_nos")
     )
     hits = materialize(hits, "index-rows")
     write_table(hits.repartitionByRange("word", "file_path").sortWithinPartitions("word", "file_path"), output, inputs)

@@ -106,3 +106,12 @@ def test_progress_compares_with_the_exam_before(spark):
     rows = {tuple(r)[:3]: tuple(r)[3:] for r in scores.exam_progress(spark, folder(spark, score_lines=lines)).collect()}
     third = pytest.approx(1 / 3)
     assert rows == {(9, 1, "7"): (70, 0.5, None), (9, 1, "8"): (60, 0.0, None), (10, 1, "7"): (5, third, 0.5), (10, 1, "8"): (5, third, 0.0), (10, 1, "9"): (4, 0.0, None), (10, 2, "7"): (1, 0.0, third)}
+
+
+def test_words_are_counted_within_their_line(spark):
+    lines = [("a", 1, "to Be, or not to be to"), ("a", 1, "to"), ("b", 2, " ,"), ("b", 3, ""), ("b", 4, None)]
+    words = essays.line_words(spark.createDataFrame(lines, "file_path string, line_no bigint, line string"))
+    assert sorted(tuple(r) for r in words.collect()) == [
+        ("a", 1, "be", 2), ("a", 1, "not", 1), ("a", 1, "or", 1), ("a", 1, "to", 1), ("a", 1, "to", 3)]
+    plan = words._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" not in plan and "Exchange" not in plan
