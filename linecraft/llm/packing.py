@@ -22,6 +22,8 @@ from linecraft.llm.tokens import encoder
 WINDOW = 2048
 #: Documents are packed in groups of about this many ids, which bounds a task's memory.
 GROUP_IDS = 1 << 23
+#: Pieces returned at a time, so that the ids of a whole group are never copied at once.
+RETURNED_PIECES = 512
 
 _PIECE = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, ids binary"
 
@@ -79,20 +81,26 @@ def best_fit(lengths: np.ndarray, window: int = WINDOW) -> tuple[np.ndarray, np.
 
 
 def _pack(tokenizer: str, end_id: int, window: int):
-    def group(doc_ids: list, ids: list[np.ndarray], first_sequence: int) -> tuple[pa.RecordBatch, int]:
+    def group(doc_ids: list, ids: list[np.ndarray], first_sequence: int) -> tuple[Iterator[pa.RecordBatch], int]:
         totals = np.fromiter(map(len, ids), np.int64, len(ids))
         pieces = -(-totals // window)
         doc = np.repeat(np.arange(len(ids)), pieces)
         start = (np.arange(len(doc)) - np.repeat(np.cumsum(pieces) - pieces, pieces)) * window
         length = np.minimum(window, totals[doc] - start)
         where, offset, used = best_fit(length, window)
-        raw = [ids[d][a : a + n].astype("<u4").tobytes() for d, a, n in zip(doc, start, length)]
         columns = [
             pa.array(doc_ids, pa.int64()).take(pa.array(doc)),
             *map(pa.array, (start, length, totals[doc], first_sequence + where, offset)),
-            pa.array(raw, pa.binary()),
         ]
-        return pa.RecordBatch.from_arrays(columns, [c.split()[0] for c in _PIECE.split(", ")]), used
+
+        def batches() -> Iterator[pa.RecordBatch]:
+            for at in range(0, len(doc), RETURNED_PIECES):
+                part = slice(at, at + RETURNED_PIECES)
+                raw = [ids[d][a : a + n].astype("<u4").tobytes() for d, a, n in zip(doc[part], start[part], length[part])]
+                arrays = [*(c[part] for c in columns), pa.array(raw, pa.binary())]
+                yield pa.RecordBatch.from_arrays(arrays, [c.split()[0] for c in _PIECE.split(", ")])
+
+        return batches(), used
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sequence, held = TaskContext.get().partitionId() << 32, 0
@@ -106,10 +114,10 @@ def _pack(tokenizer: str, end_id: int, window: int):
                 held += len(ids[-1])
                 if held >= GROUP_IDS:
                     out, used = group(doc_ids, ids, sequence)
-                    yield out
+                    yield from out
                     sequence, held, doc_ids, ids = sequence + used, 0, [], []
         if ids:
-            yield group(doc_ids, ids, sequence)[0]
+            yield from group(doc_ids, ids, sequence)[0]
 
     return run
 
