@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from linecraft.cli import main
 from linecraft.sinks import write_key_values, write_sorted_lines
-from linecraft.sinks.text import MAX_ORDERED_FILES, _ordered_partitions
+from linecraft.sinks.text import MAX_ORDERED_FILES, _ordered_partitions, _sorted_values
 from linecraft.sources import read_key_values, read_lines
 
 
@@ -92,6 +92,15 @@ def test_single_file_appends_ranges_that_were_sorted_apart(spark, workdir):
     assert keys == sorted(keys, reverse=True)
 
 
+@pytest.mark.parametrize("partitions", [None, 3])
+def test_sorted_lines_are_put_together_after_the_shuffle(spark, partitions):
+    pairs = spark.createDataFrame([("b", "x"), ("a", "z"), ("a", "y")], "left string, right string")
+    lines = _sorted_values(pairs, [F.col("left"), F.col("right")], F.concat_ws("\t", "left", "right"), partitions)
+    assert [r.value for r in lines.collect()] == ["a\ty", "a\tz", "b\tx"]
+    plan = lines._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("concat_ws") == 1 and plan.index("concat_ws") < plan.index("Sort [")
+
+
 def test_parallel_sort_files_form_one_order(spark, workdir):
     write_file(f"{workdir}/in", "scores.csv", SCORES)
     assert run(spark, "global-sort", "--files", "3", f"{workdir}/in", f"{workdir}/out") == 0
